@@ -1,0 +1,42 @@
+"""Plain-SQL statements of what report queries return, for checking them.
+
+Each ``<query>.sql`` file beside a query's code states the query's result in
+DuckDB SQL over the raw tables (registered as views under their own names).
+Files that build on the shared filtered fact sets continue the CTE list of
+``plans/scope.sql``; files containing the marker ``-- standalone`` are used
+as they are.  Parameters are written ``${d0}``, ``${d1}``, ``${tz}``,
+``${today}`` and ``${grouping}``.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from pathlib import Path
+from string import Template
+
+from tillsight.filters import Filters
+
+_ROOT = Path(__file__).resolve().parent
+
+
+@cache
+def _index() -> dict[str, Path]:
+    return {p.stem: p for p in _ROOT.rglob("*.sql") if p.stem != "scope"}
+
+
+def available() -> list[str]:
+    return sorted(_index())
+
+
+def reference_sql(name: str, f: Filters) -> str:
+    body = _index()[name].read_text()
+    if "-- standalone" not in body:
+        body = (_ROOT / "plans" / "scope.sql").read_text() + body
+    params = {
+        "d0": f.date_from.isoformat(),
+        "d1": f.date_to.isoformat(),
+        "tz": f.tz,
+        "today": f.as_of.isoformat(),
+        "grouping": f.grouping,
+    }
+    return Template(body).substitute(params)
