@@ -113,8 +113,8 @@ def closing_payments_pivot(scope: Scope) -> DataFrame:
     per_method = p.groupBy(*KEY, "payment_method_name", "journal_id", "method_type").agg(F.sum("amount").alias("amount"))
     return per_method.groupBy(*KEY).agg(
         *[dsum(F.when(F.col("method_type") == t, F.col("amount")).otherwise(ZERO)).alias(t) for t in ("cash", "bank", "mobile", "other")],
-        F.collect_list(
-            F.struct(F.col("payment_method_name"), F.col("amount").cast("double").alias("amount"))
+        F.array_sort(
+            F.collect_list(F.struct(F.col("payment_method_name"), F.col("amount").cast("double").alias("amount")))
         ).alias("breakdown"),
     )
 
