@@ -27,8 +27,12 @@ from tillsight.operators import (
     targets,
     tax,
 )
+from tillsight.plans import dashboard, kpis, report
 from tillsight.plans.scope import Scope
+from tillsight.sources import ingest
 from tillsight.sources.tables import PosTables
+from tillsight.streaming import live
+from tillsight.workspace import run_folder
 
 FULL_PERIOD = Filters(date_from=date(2024, 1, 1), date_to=date(2026, 1, 1), today=date(2026, 1, 1))
 
@@ -347,3 +351,66 @@ def target_summary(spark: SparkSession, folder: str, filters: Opt = None) -> Dat
 
 def target_totals(spark: SparkSession, folder: str, grouping: str = "branch") -> DataFrame:
     return targets.target_totals(scope(spark, folder), grouping)
+
+
+# -- loads, live figures, incremental tables ----------------------------------------
+def ingest_orders_current(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_orders(spark, f"{folder.rstrip('/')}/pos_order.parquet", run_folder(spark, "ingest")).table
+
+
+def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_lines(PosTables.from_folder(spark, folder), run_folder(spark, "ingest")).table
+
+
+def ingest_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_payments(PosTables.from_folder(spark, folder), run_folder(spark, "ingest")).table
+
+
+def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return live.stream_order_upsert(spark, folder)
+
+
+def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return live.stream_hourly_sales(spark, folder)
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return live.stream_daily_sales(spark, folder)
+
+
+def stream_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return live.stream_payment_mix(spark, folder)
+
+
+def daily_payment_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return live.daily_payment_cube(spark, folder)
+
+
+# -- composition ------------------------------------------------------------------------
+def kpi_bundle(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return kpis.kpi_bundle(scope(spark, folder, filters).cached())
+
+
+def kpi_long(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return kpis.kpi_long(scope(spark, folder, filters).cached())
+
+
+def section_totals(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    """The grouped-by-day table with its totals row."""
+    return report.with_totals(grouped.grouped_report(scope(spark, folder, filters), "day"))
+
+
+def report_metadata(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return report.report_metadata(scope(spark, folder, filters))
+
+
+def report_export(spark: SparkSession, folder: str, filters: Opt = None, report_type: str = "management_summary") -> DataFrame:
+    return report.export_report(scope(spark, folder, filters), run_folder(spark, "report"), report_type)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return dashboard.dashboard_refresh(scope(spark, folder, filters))
+
+
+def daily_closing_details(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return dashboard.daily_closing_details(scope(spark, folder, filters), run_folder(spark, "closing"))

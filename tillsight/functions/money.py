@@ -11,27 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PERCENT = F.lit(0.01).cast("decimal(3,2)")
-ZERO = F.lit(0).cast("decimal(1,0)")
+
+def zero() -> Column:
+    """Decimal 0 (keeps sums exact when mixed into CASE branches)."""
+    return F.lit(0).cast("decimal(1,0)")
 
 
 def discount_amount(qty: Column, price_unit: Column, discount: Column) -> Column:
     """|qty| x unit price x discount percent / 100, exact."""
-    return F.abs(qty) * price_unit * discount * _PERCENT
+    return F.abs(qty) * price_unit * discount * F.lit(0.01).cast("decimal(3,2)")
 
 
 def neg_abs(value: Column) -> Column:
     """|value| where value < 0, else 0."""
-    return F.when(value < 0, -value).otherwise(ZERO)
+    return F.when(value < 0, -value).otherwise(zero())
 
 
 def pos_part(value: Column, cond: Column) -> Column:
-    return F.when(cond, value).otherwise(ZERO)
+    return F.when(cond, value).otherwise(zero())
 
 
 def dsum(value: Column) -> Column:
     """Exact sum, 0 when there are no rows, as double."""
-    return F.coalesce(F.sum(value), ZERO).cast("double")
+    return F.coalesce(F.sum(value), zero()).cast("double")
 
 
 def dbl(value: Column) -> Column:

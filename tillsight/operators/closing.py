@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.labels import NO_BRANCH, NO_CASHIER, NO_SESSION, NO_WAITER
-from tillsight.functions.money import ZERO, dsum, neg_abs, safe_div
+from tillsight.functions.money import zero, dsum, neg_abs, safe_div
 from tillsight.operators import measures as m
 from tillsight.plans.scope import Scope
 
 KEY = ("business_date", "branch_name", "session_name", "cashier_name")
-AMT = F.col("amount_total")
 
 
 def _with_key(scope: Scope, df: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def _with_key(scope: Scope, df: DataFrame) -> DataFrame:
 
 
 def _type_sum(t: str) -> Column:
-    return F.sum(F.when(F.col("method_type") == t, F.col("amount")).otherwise(ZERO))
+    return F.sum(F.when(F.col("method_type") == t, F.col("amount")).otherwise(zero()))
 
 
 def daily_closing(scope: Scope) -> DataFrame:
@@ -68,17 +67,17 @@ def daily_closing(scope: Scope) -> DataFrame:
         F.max("start_at").alias("opening_time"),
         F.max("stop_at").alias("closing_time"),
         F.max("cash_register_balance_start").cast("double").alias("opening_balance"),
-        F.coalesce(F.max("bal_end"), ZERO).cast("double").alias("closing_balance"),
-        dsum(F.when(AMT >= 0, m.order_basis(scope.f.basis)).otherwise(ZERO)).alias("total_sales"),
-        dsum(AMT).alias("net_sales"),
+        F.coalesce(F.max("bal_end"), zero()).cast("double").alias("closing_balance"),
+        dsum(F.when(F.col("amount_total") >= 0, m.order_basis(scope.f.basis)).otherwise(zero())).alias("total_sales"),
+        dsum(F.col("amount_total")).alias("net_sales"),
         F.count(F.lit(1)).cast("bigint").alias("total_orders"),
-        dsum(neg_abs(AMT)).alias("refunds"),
+        dsum(neg_abs(F.col("amount_total"))).alias("refunds"),
         dsum(F.col("amount_tax")).alias("tax"),
         dsum(F.col("cash")).alias("cash_sales"),
         dsum(F.col("bank")).alias("bank_card_sales"),
         dsum(F.col("mobile")).alias("mobile_money_sales"),
         dsum(F.col("other")).alias("other_payment_methods"),
-        dsum(F.coalesce(F.col("cash"), ZERO) + F.coalesce(F.col("bank"), ZERO) + F.coalesce(F.col("mobile"), ZERO) + F.coalesce(F.col("other"), ZERO)).alias(
+        dsum(F.coalesce(F.col("cash"), zero()) + F.coalesce(F.col("bank"), zero()) + F.coalesce(F.col("mobile"), zero()) + F.coalesce(F.col("other"), zero())).alias(
             "total_collected"
         ),
         dsum(F.col("disc")).alias("discounts"),
@@ -112,7 +111,7 @@ def closing_payments_pivot(scope: Scope) -> DataFrame:
     p = _with_key(scope, scope.payments)
     per_method = p.groupBy(*KEY, "payment_method_name", "journal_id", "method_type").agg(F.sum("amount").alias("amount"))
     return per_method.groupBy(*KEY).agg(
-        *[dsum(F.when(F.col("method_type") == t, F.col("amount")).otherwise(ZERO)).alias(t) for t in ("cash", "bank", "mobile", "other")],
+        *[dsum(F.when(F.col("method_type") == t, F.col("amount")).otherwise(zero())).alias(t) for t in ("cash", "bank", "mobile", "other")],
         F.array_sort(
             F.collect_list(F.struct(F.col("payment_method_name"), F.col("amount").cast("double").alias("amount")))
         ).alias("breakdown"),

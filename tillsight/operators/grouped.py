@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import ZERO, dsum, safe_div
+from tillsight.functions.money import zero, dsum, safe_div
 from tillsight.operators import measures as m
 from tillsight.operators.groupings import GROUPINGS, group_rows
 from tillsight.plans.scope import Scope
@@ -41,7 +41,7 @@ def grouped_report(scope: Scope, grouping: str | None = None, limit: int = 500)
         scope.filtered_lines,
         kind,
         [
-            dsum(F.when(m.QTY >= 0, basis).otherwise(ZERO)).alias("total_sales"),
+            dsum(F.when(F.col("qty") >= 0, basis).otherwise(zero())).alias("total_sales"),
             m.net_sales().alias("net_sales"),
             F.countDistinct("order_id").cast("bigint").alias("order_count"),
             m.quantity().alias("quantity_sold"),

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import ZERO, discount_amount, dsum, neg_abs, safe_div
-
-PSI = F.col("price_subtotal_incl")
-QTY = F.col("qty")
+from tillsight.functions.money import zero, discount_amount, dsum, neg_abs, safe_div
 
 
 def line_basis(basis: str) -> Column:
@@ -16,8 +13,8 @@ def line_basis(basis: str) -> Column:
     if basis == "excl":
         return F.col("price_subtotal")
     if basis == "qty":
-        return QTY
-    return PSI
+        return F.col("qty")
+    return F.col("price_subtotal_incl")
 
 
 def order_basis(basis: str, order_qty: Column | None = None) -> Column:
@@ -30,24 +27,24 @@ def order_basis(basis: str, order_qty: Column | None = None) -> Column:
 
 
 def line_discount() -> Column:
-    return discount_amount(QTY, F.col("price_unit"), F.col("discount"))
+    return discount_amount(F.col("qty"), F.col("price_unit"), F.col("discount"))
 
 
 def gross_sales() -> Column:
     """Σ price incl. tax over non-negative quantities."""
-    return dsum(F.when(QTY >= 0, PSI).otherwise(ZERO))
+    return dsum(F.when(F.col("qty") >= 0, F.col("price_subtotal_incl")).otherwise(zero()))
 
 
 def net_sales() -> Column:
-    return dsum(PSI)
+    return dsum(F.col("price_subtotal_incl"))
 
 
 def refund_amount() -> Column:
-    return dsum(neg_abs(PSI))
+    return dsum(neg_abs(F.col("price_subtotal_incl")))
 
 
 def refund_quantity() -> Column:
-    return dsum(neg_abs(QTY))
+    return dsum(neg_abs(F.col("qty")))
 
 
 def discount_sum() -> Column:
@@ -55,7 +52,7 @@ def discount_sum() -> Column:
 
 
 def quantity() -> Column:
-    return dsum(QTY)
+    return dsum(F.col("qty"))
 
 
 def distinct_orders(col: str = "order_id") -> Column:

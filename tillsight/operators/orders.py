@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from tillsight.filters import BASES
 from tillsight.functions import timeparts
-from tillsight.functions.money import ZERO, dsum, neg_abs, safe_div
+from tillsight.functions.money import zero, dsum, neg_abs, safe_div
 from tillsight.operators import measures as m
 from tillsight.plans.scope import Scope
 
-AMT = F.col("amount_total")
-
 
 def _basis_sum(scope: Scope) -> Column:
     """Σ of the order basis over O (for ``qty`` the caller uses the line total instead)."""
@@ -33,7 +31,7 @@ def basis_metric_value(scope: Scope) -> DataFrame:
 
 def basis_metric(scope: Scope) -> DataFrame:
     """The headline figure under each of the four bases, with label and metric name."""
-    o = scope.orders.agg(dsum(AMT).alias("incl"), dsum(AMT - F.col("amount_tax")).alias("excl"))
+    o = scope.orders.agg(dsum(F.col("amount_total")).alias("incl"), dsum(F.col("amount_total") - F.col("amount_tax")).alias("excl"))
     q = scope.filtered_lines.agg(m.quantity().alias("qty"))
     both = o.crossJoin(q)
     stack = ", ".join(f"'{b}', '{lbl}', '{name}', {('incl' if b == 'net' else b)}" for b, (lbl, name) in BASES.items())
@@ -43,8 +41,8 @@ def basis_metric(scope: Scope) -> DataFrame:
 def kpi_order_totals(scope: Scope) -> DataFrame:
     o = scope.orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
-        dsum(AMT).alias("net_sales"),
-        dsum(neg_abs(AMT)).alias("total_refunds"),
+        dsum(F.col("amount_total")).alias("net_sales"),
+        dsum(neg_abs(F.col("amount_total"))).alias("total_refunds"),
         dsum(F.col("amount_tax")).alias("total_tax"),
     )
     out = o.crossJoin(basis_metric_value(scope).withColumnRenamed("value", "total_sales"))
@@ -68,9 +66,9 @@ def kpi_payment_split(scope: Scope) -> DataFrame:
     t = F.col("method_type")
     a = F.col("amount")
     return scope.payments.agg(
-        dsum(F.when(t == "cash", a).otherwise(ZERO)).alias("cash_sales"),
-        dsum(F.when(t == "bank", a).otherwise(ZERO)).alias("bank_card_sales"),
-        dsum(F.when(t == "mobile", a).otherwise(ZERO)).alias("mobile_money_sales"),
+        dsum(F.when(t == "cash", a).otherwise(zero())).alias("cash_sales"),
+        dsum(F.when(t == "bank", a).otherwise(zero())).alias("bank_card_sales"),
+        dsum(F.when(t == "mobile", a).otherwise(zero())).alias("mobile_money_sales"),
     )
 
 
@@ -81,9 +79,9 @@ def sales_trend(scope: Scope, grouping: str | None = None) -> DataFrame:
     return (
         o.groupBy("label")
         .agg(
-            dsum(F.when(AMT >= 0, AMT).otherwise(ZERO)).alias("total_sales"),
+            dsum(F.when(F.col("amount_total") >= 0, F.col("amount_total")).otherwise(zero())).alias("total_sales"),
             _basis_sum(scope).alias("basis_amount"),
-            dsum(AMT).alias("net_sales"),
+            dsum(F.col("amount_total")).alias("net_sales"),
             F.count(F.lit(1)).cast("bigint").alias("order_count"),
             dsum(F.col("amount_tax")).alias("tax_amount"),
         )
@@ -101,7 +99,7 @@ def _time_cells(scope: Scope, *keys: str) -> DataFrame:
     return o.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
         _basis_sum(scope).alias("sales_amount"),
-        dsum(AMT).alias("net_sales"),
+        dsum(F.col("amount_total")).alias("net_sales"),
     )
 
 
@@ -180,8 +178,8 @@ def dine_takeaway(scope: Scope) -> DataFrame:
             "takeaway_sales double, dine_in_sales double, order_count bigint, available boolean, source string",
         )
     return o.agg(
-        dsum(F.when(take, basis).otherwise(ZERO)).alias("takeaway_sales"),
-        dsum(F.when(dine, basis).otherwise(ZERO)).alias("dine_in_sales"),
+        dsum(F.when(take, basis).otherwise(zero())).alias("takeaway_sales"),
+        dsum(F.when(dine, basis).otherwise(zero())).alias("dine_in_sales"),
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
     ).select("*", F.lit(True).alias("available"), F.lit(source).alias("source"))
 
@@ -190,7 +188,7 @@ def refund_discount_summary(scope: Scope) -> DataFrame:
     """Refunded amount, orders and quantity; discount amount and discounted orders (over ``L``)."""
     ln = scope.filtered_lines
     psi = F.col("price_subtotal_incl")
-    refund_order = F.when((psi < 0) | (AMT < 0), F.col("order_id"))
+    refund_order = F.when((psi < 0) | (F.col("amount_total") < 0), F.col("order_id"))
     disc_order = F.when(F.col("discount") > 0, F.col("order_id"))
     return ln.agg(
         m.refund_amount().alias("total_refund_amount"),
@@ -206,7 +204,7 @@ def branch_lead_summary(scope: Scope) -> DataFrame:
     per_branch = (
         scope.orders.join(scope.branches, "config_id")
         .groupBy("config_id", "branch_name")
-        .agg(F.coalesce(F.sum(F.when(AMT >= 0, AMT).otherwise(ZERO)), ZERO).alias("total_sales"))
+        .agg(F.coalesce(F.sum(F.when(F.col("amount_total") >= 0, F.col("amount_total")).otherwise(zero())), zero()).alias("total_sales"))
     )
     top = per_branch.agg(
         F.max_by(F.struct("branch_name", "total_sales"), F.struct(F.col("total_sales"), -F.col("config_id"))).alias("top"),

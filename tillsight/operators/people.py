@@ -16,8 +16,6 @@ from tillsight.functions.money import dsum, neg_abs, safe_div
 from tillsight.operators import measures as m
 from tillsight.plans.scope import Scope
 
-AMT = F.col("amount_total")
-
 
 def _waiter_groups(scope: Scope) -> DataFrame:
     g = scope.filtered_lines.groupBy("employee_id").agg(
@@ -75,7 +73,7 @@ def _cashier_groups(scope: Scope) -> DataFrame:
         dsum(F.col("amount_paid")).alias("total_collected"),
         dsum(m.order_basis(scope.f.basis)).alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("number_of_orders"),
-        dsum(neg_abs(AMT)).alias("refunds"),
+        dsum(neg_abs(F.col("amount_total"))).alias("refunds"),
     )
     disc = scope.all_lines.groupBy(F.col("user_id").alias("d_user")).agg(m.discount_sum().alias("discounts"))
     g = orders.join(disc, orders.user_id.eqNullSafe(disc.d_user), "left").drop("d_user")
@@ -88,7 +86,8 @@ def _cashier_groups(scope: Scope) -> DataFrame:
     )
 
 
-CASHIER_ORDER = [F.desc("total_sales"), F.desc("total_collected"), F.asc_nulls_first("cashier_id")]
+def cashier_order() -> list:
+    return [F.desc("total_sales"), F.desc("total_collected"), F.asc_nulls_first("cashier_id")]
 
 
 def cashier_method_lists(scope: Scope) -> DataFrame:
@@ -104,7 +103,7 @@ def cashier_method_lists(scope: Scope) -> DataFrame:
 
 def cashier_performance(scope: Scope, limit: int = 50) -> DataFrame:
     """Cashiers by sales: collected, orders, refunds, discounts, average ticket, payment mix."""
-    top = m.ranked(_cashier_groups(scope), CASHIER_ORDER, limit)
+    top = m.ranked(_cashier_groups(scope), cashier_order(), limit)
     lists = cashier_method_lists(scope)
     out = top.join(lists, top.cashier_id.eqNullSafe(lists.b_user), "left")
     empty = F.array().cast("array<struct<payment_method_name:string,amount:double>>")
@@ -124,7 +123,7 @@ def cashier_performance(scope: Scope, limit: int = 50) -> DataFrame:
 
 def closing_cashier_rows(scope: Scope, limit: int = 500) -> DataFrame:
     """Cashier table of the closing report: money collected shown as the cashier's sales."""
-    top = m.ranked(_cashier_groups(scope), CASHIER_ORDER, limit)
+    top = m.ranked(_cashier_groups(scope), cashier_order(), limit)
     return top.select(
         F.col("rank").cast("int"),
         "cashier_id",
@@ -149,9 +148,9 @@ def cashier_payment_breakdown(scope: Scope) -> DataFrame:
 
 def kpi_rates(scope: Scope) -> DataFrame:
     """Sales per hour (÷ 24 whatever the days), mean sales of the top 50 waiters and cashiers."""
-    hour = scope.orders.agg((dsum(AMT) / F.lit(24.0)).alias("sales_per_hour"))
+    hour = scope.orders.agg((dsum(F.col("amount_total")) / F.lit(24.0)).alias("sales_per_hour"))
     waiter = _waiter_ranked(scope, 50).agg(F.coalesce(F.avg("total_sales"), F.lit(0.0)).alias("sales_per_waiter"))
-    cashier = m.ranked(_cashier_groups(scope), CASHIER_ORDER, 50).agg(
+    cashier = m.ranked(_cashier_groups(scope), cashier_order(), 50).agg(
         F.coalesce(F.avg("total_collected"), F.lit(0.0)).alias("sales_per_cashier")
     )
     return hour.crossJoin(waiter).crossJoin(cashier)

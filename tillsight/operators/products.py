@@ -19,7 +19,7 @@ def _product_measures(basis: str) -> list:
         m.refund_quantity().alias("refund_quantity"),
         m.refund_amount().alias("refund_amount"),
         m.discount_sum().alias("discount_amount"),
-        dsum(F.abs(m.QTY)).alias("_abs_qty"),
+        dsum(F.abs(F.col("qty"))).alias("_abs_qty"),
     ]
 
 

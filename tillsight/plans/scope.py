@@ -208,6 +208,23 @@ class Scope:
         """``P``: payments joined to their (known) method."""
         return self.all_payments.join(self.methods, "payment_method_id")
 
+    def cached(self) -> "Scope":
+        """The same scope with its fact sets persisted, for building many sections at once.
+
+        Persisted blocks lost with an executor are recomputed from the (short)
+        lineage: scan, latest version, filter, join.
+        """
+        from pyspark import StorageLevel
+
+        for name in ("orders", "all_lines", "payments"):
+            self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        for name in ("orders", "all_lines", "payments"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # -- label helpers ---------------------------------------------------
     def with_order_labels(self, df: DataFrame, *, branch=False, session=False, cashier=False, waiter=False) -> DataFrame:
         """Attach display names for the order keys present in ``df`` (left joins: ids not found stay null)."""

@@ -1,0 +1,94 @@
+"""Result tables kept as immutable per-micro-batch folders plus commit records.
+
+A micro-batch writes its rows to a fresh folder ``<root>/b<k>/<uuid>``
+and then appends a one-row commit record (batch id, folder, the local dates
+it rewrote) under ``<root>/_commits``.  Readers only see committed folders;
+for every local date the newest batch that rewrote it wins.  A batch that
+Spark replays after a failure finds its commit and is skipped, and a folder
+left by a crashed attempt is never read.  Nothing is ever overwritten or
+deleted, so the table can live in any shared file system.
+
+Commit records and writes go through Spark, so the root may be any Hadoop
+file system path (HDFS, object stores, local disk in tests).
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+COMMIT_SCHEMA = "batch_id long, path string, dates array<date>"
+
+
+class CommittedTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        date_column: str | None = "local_date",
+        *,
+        snapshots: bool = False,
+    ):
+        """``date_column``: rows are replaced per value of it; ``None`` with ``snapshots``: each
+        commit is the whole table; ``None`` without: commits accumulate (a change log)."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.date_column = date_column
+        self.snapshots = snapshots
+
+    def _commits(self) -> list:
+        try:
+            df = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
+            # Commit records are one small row per micro-batch.
+            rows = df.collect()
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        first: dict[int, object] = {}
+        for r in sorted(rows, key=lambda r: (r.batch_id, r.path)):
+            first.setdefault(r.batch_id, r)
+        return [first[k] for k in sorted(first)]
+
+    def is_committed(self, batch_id: int) -> bool:
+        return any(c.batch_id == batch_id for c in self._commits())
+
+    def next_batch_id(self) -> int:
+        commits = self._commits()
+        return commits[-1].batch_id + 1 if commits else 0
+
+    def read(self) -> DataFrame:
+        """Current content: per local date, the rows of the newest batch that rewrote it."""
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        parts = []
+        if self.snapshots:
+            return self.spark.read.schema(self.schema).parquet(commits[-1].path)
+        if self.date_column is None:
+            parts = [self.spark.read.schema(self.schema).parquet(c.path) for c in commits]
+        else:
+            owner: dict = {}
+            for c in commits:
+                for d in c.dates or []:
+                    owner[d] = c.batch_id
+            for c in commits:
+                mine = [d for d in (c.dates or []) if owner[d] == c.batch_id]
+                if mine:
+                    parts.append(self.spark.read.schema(self.schema).parquet(c.path).where(F.col(self.date_column).isin(mine)))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return reduce(DataFrame.unionByName, parts)
+
+    def commit(self, batch_id: int, rows: DataFrame, dates: list) -> None:
+        """Write ``rows`` (holding the complete new content of ``dates``) as batch ``batch_id``."""
+        path = f"{self.root}/b{batch_id}/{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(batch_id, path, list(dates))], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/b{batch_id}-{uuid.uuid4().hex}")
