@@ -217,7 +217,9 @@ class Scope:
         from pyspark import StorageLevel
 
         for name in ("orders", "all_lines", "payments"):
-            self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+            df.count()  # fill the cache once, before many sections read it
+            self.__dict__[name] = df
         return self
 
     def release(self) -> None:
