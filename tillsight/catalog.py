@@ -388,11 +388,11 @@ def daily_payment_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- composition ------------------------------------------------------------------------
 def kpi_bundle(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
-    return kpis.kpi_bundle(scope(spark, folder, filters).cached())
+    return kpis.kpi_bundle(scope(spark, folder, filters))
 
 
 def kpi_long(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
-    return kpis.kpi_long(scope(spark, folder, filters).cached())
+    return kpis.kpi_long(scope(spark, folder, filters))
 
 
 def section_totals(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
@@ -409,7 +409,7 @@ def report_export(spark: SparkSession, folder: str, filters: Opt = None, report_
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
-    return dashboard.dashboard_refresh(scope(spark, folder, filters))
+    return dashboard.dashboard_refresh(scope(spark, folder, filters), run_folder(spark, "dashboard"))
 
 
 def daily_closing_details(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:

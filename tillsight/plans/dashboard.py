@@ -1,9 +1,11 @@
 """The live dashboard payload and the daily closing bundle for one filter.
 
-The dashboard is built from one cached ``Scope`` (filtered orders, lines and
-payments computed once) and returned as rows of ``(section, row)`` where
-``row`` is one JSON record: sections stay distributed however many rows
-they have, and a consumer groups them by section.  Settings switch the
+Each dashboard section runs as its own Spark job and is written to a run
+folder as rows of ``(section, row)`` where ``row`` is one JSON record:
+sections stay distributed however many rows they have, and a consumer groups
+them by section.  Measured at 150,000 orders, separate jobs over the
+uncached scope beat both one union-of-everything job and a persisted scope
+(filling the cache costs more than the re-reads it saves).  Settings switch the
 waiter, cashier and target parts on or off, like the dashboard's own
 settings do; the refresh interval is clamped to at least 30 seconds.
 """
@@ -72,9 +74,15 @@ def as_json_rows(sections: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def dashboard_refresh(scope: Scope, settings: Settings = Settings()) -> DataFrame:
-    """The whole dashboard payload for the scope's filter."""
-    return as_json_rows(dashboard_sections(scope.cached(), settings))
+def dashboard_refresh(scope: Scope, out_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Write the whole dashboard payload for the scope's filter below ``out_dir``; return it."""
+    run = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
+    paths = []
+    for name, df in dashboard_sections(scope, settings).items():
+        path = f"{run}/{name}"
+        as_json_rows({name: df}).write.mode("errorifexists").parquet(path)
+        paths.append(path)
+    return scope.pos.spark.read.parquet(*paths)
 
 
 def write_sections(sections: dict[str, DataFrame], out_dir: str) -> list[tuple[str, str]]:
