@@ -414,3 +414,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, filters: Opt = None) ->
 
 def daily_closing_details(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return dashboard.daily_closing_details(scope(spark, folder, filters), run_folder(spark, "closing"))
+
+
+def kpi_cards(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return kpis.kpi_cards(scope(spark, folder, filters))

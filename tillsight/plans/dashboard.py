@@ -33,8 +33,29 @@ class Settings:
 
     @property
     def refresh_interval(self) -> int:
+        """Seconds between refreshes; never below 30."""
         return max(int(self.refresh_seconds or 60), 30)
 
+    @property
+    def trigger(self) -> dict:
+        """Structured Streaming trigger for live queries refreshed at this interval."""
+        return {"processingTime": f"{self.refresh_interval} seconds"}
+
+    @classmethod
+    def from_params(cls, params: dict[str, str]) -> "Settings":
+        """Typed settings from stored key/value text; missing keys keep their defaults."""
+
+        def flag(key: str, default: bool) -> bool:
+            v = params.get(key)
+            return default if v is None else str(v) == "True"
+
+        return cls(
+            refresh_seconds=int(params.get("auto_refresh_interval") or 60),
+            enable_waiter_analytics=flag("enable_waiter_analytics", True),
+            enable_cashier_analytics=flag("enable_cashier_analytics", True),
+            enable_target_cards=flag("enable_target_cards", True),
+        )
+
 
 def dashboard_sections(scope: Scope, settings: Settings = Settings()) -> dict[str, DataFrame]:
     s = {

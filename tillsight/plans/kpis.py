@@ -86,3 +86,71 @@ def kpi_long(scope: Scope) -> DataFrame:
     pairs = ", ".join(f"'{k}', CAST({k} AS STRING)" for k in KPI_KEYS)
     long = b.selectExpr(f"stack({len(KPI_KEYS)}, {pairs}) AS (key, value)")
     return long.select(F.initcap(F.translate(F.col("key"), "_", " ")).alias("kpi"), "value")
+
+
+# Dashboard KPI cards in display order: (key, label, kind).  "currency" shows two decimals,
+# "number" up to two, "text" as is.
+KPI_CARDS = (
+    ("total_sales", "Total Sales", "currency"),
+    ("net_sales", "Net Sales", "currency"),
+    ("total_orders", "Total Orders", "number"),
+    ("average_order_value", "Average Order Value", "currency"),
+    ("total_quantity_sold", "Total Quantity Sold", "number"),
+    ("total_discounts", "Total Discounts", "currency"),
+    ("total_refunds", "Total Refunds", "currency"),
+    ("total_tax", "Total Tax", "currency"),
+    ("cash_sales", "Cash Sales", "currency"),
+    ("bank_card_sales", "Bank/Card Sales", "currency"),
+    ("mobile_money_sales", "Mobile Money Sales", "currency"),
+    ("best_selling_product", "Best Selling Product", "text"),
+    ("best_selling_category", "Best Selling Category", "text"),
+    ("top_waiter", "Top Waiter", "text"),
+    ("top_cashier", "Top Cashier", "text"),
+    ("peak_sales_hour", "Peak Sales Hour", "text"),
+    ("peak_sales_day", "Peak Sales Day", "text"),
+    ("dine_in_sales", "Dine-in Sales", "currency"),
+    ("takeaway_sales", "Takeaway Sales", "currency"),
+    ("branch_sales_comparison_summary", "Branch Sales Comparison", "text"),
+    ("sales_per_hour", "Sales Per Hour", "currency"),
+    ("sales_per_waiter", "Sales Per Waiter", "currency"),
+    ("sales_per_cashier", "Sales Per Cashier", "currency"),
+)
+
+
+def display_value(value, kind: str):
+    """Card text: currency '1,234.50'; number up to two decimals '1,234.5'; empty text '—', empty number '0'."""
+    if kind == "text":
+        return F.coalesce(value.cast("string"), F.lit("—"))
+    v = F.coalesce(value.cast("double"), F.lit(0.0))
+    two = F.format_number(v, 2)
+    if kind == "currency":
+        return two
+    return F.regexp_replace(F.regexp_replace(two, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+
+
+def kpi_cards(scope: Scope, *, waiter_cards: bool = True, cashier_cards: bool = True) -> DataFrame:
+    """The KPI cards the dashboard shows, with display text; cards switched off by settings are left out,
+    and the dine-in/takeaway cards only show when the order table can tell them apart."""
+    b = kpi_bundle(scope)
+    hidden = set()
+    if not waiter_cards:
+        hidden |= {"top_waiter", "sales_per_waiter"}
+    if not cashier_cards:
+        hidden |= {"top_cashier", "sales_per_cashier"}
+    cards = [c for c in KPI_CARDS if c[0] not in hidden]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("position"),
+                F.lit(k).alias("key"),
+                F.lit(label).alias("label"),
+                F.lit(kind).alias("kind"),
+                display_value(F.col(k), kind).alias("value"),
+            )
+            for i, (k, label, kind) in enumerate(cards)
+        ]
+    )
+    out = b.select(F.col("dine_takeaway_available"), F.explode(rows).alias("c")).select("dine_takeaway_available", "c.*")
+    return out.where(F.col("dine_takeaway_available") | ~F.col("key").isin("dine_in_sales", "takeaway_sales")).drop(
+        "dine_takeaway_available"
+    )

@@ -28,6 +28,10 @@ from tillsight.sources.schemas import SCHEMAS
 # stay well below a hundred megabytes per executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Row counts of dimension tables, per Spark application and path: one count
+# job per table per application instead of one per report.
+_ROW_COUNTS: dict[tuple[str, str], int] = {}
+
 
 class PosTables:
     def __init__(
@@ -42,7 +46,6 @@ class PosTables:
         self.paths = dict(paths)
         self.current_orders_path = current_orders_path
         self.broadcast_max_rows = broadcast_max_rows
-        self._counts: dict[str, int] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "PosTables":
@@ -59,9 +62,10 @@ class PosTables:
 
     # -- dimensions ----------------------------------------------------
     def row_count(self, name: str) -> int:
-        if name not in self._counts:
-            self._counts[name] = self.raw(name).count()
-        return self._counts[name]
+        key = (self.spark.sparkContext.applicationId, self.paths[name])
+        if key not in _ROW_COUNTS:
+            _ROW_COUNTS[key] = self.raw(name).count()
+        return _ROW_COUNTS[key]
 
     def small(self, df: DataFrame, name: str) -> DataFrame:
         """Broadcast ``df`` (derived from table ``name``) only when the table is proven small."""

@@ -59,6 +59,11 @@ class CommittedTable:
     def is_committed(self, batch_id: int) -> bool:
         return any(c.batch_id == batch_id for c in self._commits())
 
+    def latest_path(self) -> str | None:
+        """Folder of the newest committed batch (the whole table when each commit is a snapshot)."""
+        commits = self._commits()
+        return commits[-1].path if commits else None
+
     def next_batch_id(self) -> int:
         commits = self._commits()
         return commits[-1].batch_id + 1 if commits else 0
