@@ -2,7 +2,7 @@
     SELECT payment_method_id, any_value(payment_method_name) AS payment_method_name,
            coalesce(any_value(journal_id), 0) AS journal_id, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS amount,
            CAST(count(DISTINCT pos_order_id) AS BIGINT) AS order_count, any_value(method_type) AS method_type
-    FROM p GROUP BY payment_method_id
+    FROM p WHERE ${summary_payment_filter} GROUP BY payment_method_id
 ),
 tot AS (SELECT sum(amount) AS t FROM pg)
 

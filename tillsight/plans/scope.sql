@@ -1,6 +1,7 @@
 -- The filtered fact sets of a report, in plain SQL over the raw tables:
 -- cur = latest version per order, o = current orders in the filter,
--- l = their lines (one per id, known product, labelled), al = lines with any product,
+-- l = their lines (one per id, known product, labelled, passing the line's own product and
+-- category test), al = lines with any product,
 -- p = their payments (one per id, known method, typed).
 WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -15,8 +16,9 @@ o AS (
     SELECT *, CAST(local_ts AS DATE) AS local_date, CAST(hour(local_ts) AS INTEGER) AS local_hour,
            CAST(isodow(local_ts) AS INTEGER) AS iso_dow
     FROM cur_local
-    WHERE state IN ('paid', 'done', 'invoiced')
+    WHERE state IN (${states})
       AND CAST(local_ts AS DATE) BETWEEN DATE '${d0}' AND DATE '${d1}'
+      AND ${order_filter}
 ),
 prod AS (
     SELECT pp.id AS product_id,
@@ -50,6 +52,7 @@ al AS (
 l AS (
     SELECT al.*, prod.product_label, prod.product_name_only, prod.category_id, prod.category_label
     FROM al JOIN prod ON prod.product_id = al.product_id
+    WHERE ${line_filter}
 ),
 p AS (
     SELECT pd.*, o.config_id, o.session_id, o.user_id, o.employee_id, o.local_date, meth.payment_method_name,
