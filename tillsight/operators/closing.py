@@ -154,7 +154,12 @@ def raw_orders(scope: Scope, limit: int = 5000) -> DataFrame:
     """
     top = scope.orders.orderBy(F.desc("date_order"), F.desc("id")).limit(limit)
     top = scope.with_order_labels(top, branch=True, session=True, cashier=True, waiter=True)
-    partners = scope.pos.raw("res_partner").select(F.col("id").alias("partner_id"), F.col("name").alias("customer_name"))
+    # Customers grow with the business: shrink them to the kept orders' customers first.
+    partners = (
+        scope.pos.raw("res_partner")
+        .select(F.col("id").alias("partner_id"), F.col("name").alias("customer_name"))
+        .join(F.broadcast(top.select("partner_id").where(F.col("partner_id").isNotNull())), "partner_id", "left_semi")
+    )
     top = top.join(partners, "partner_id", "left")
     kept = F.broadcast(top.select(F.col("id").alias("order_id")))
     names = (

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.filters import Filters
 from tillsight.functions import labels, timeparts
+from tillsight.operators.measures import ranked
 from tillsight.plans.scope import Scope, add_local_columns
 from tillsight.sources.tables import PosTables
 
@@ -32,15 +35,11 @@ def cashier_dimension(pos: PosTables) -> DataFrame:
     """One row per user: the label cashier reports show (partner name, else login)."""
     u = pos.raw("res_users")
     p = pos.raw("res_partner").select(F.col("id").alias("partner_id"), F.col("name").alias("_pname"))
-    return u.join(lookup(pos, p, "res_partner"), "partner_id", "left").select(
+    return u.join(pos.small(p, "res_partner"), "partner_id", "left").select(
         F.col("id").alias("cashier_id"), "login", F.coalesce("_pname", "login").alias("cashier_label")
     )
 
 
-def lookup(pos: PosTables, dim: DataFrame, table: str) -> DataFrame:
-    return pos.small(dim, table)
-
-
 def left_lookup(pos: PosTables, df: DataFrame, key: str, dim: DataFrame, table: str) -> DataFrame:
     """Left join ``df`` to a dimension that may be large, keeping null keys out of the shuffle.
 
@@ -58,8 +57,8 @@ def left_lookup(pos: PosTables, df: DataFrame, key: str, dim: DataFrame, table:
 def order_enriched(pos: PosTables, tz: str) -> DataFrame:
     """Every current order (all states and dates) with local calendar fields and display labels."""
     o = add_local_columns(pos.current_orders(), tz)
-    scope = Scope(pos, Filters(date_from=None, date_to=None, tz=tz))  # labels only
-    o = scope.with_order_labels(o, branch=True, session=True, cashier=True, waiter=True)
+    labelled = Scope(pos, Filters(date_from=date.min, date_to=date.max, tz=tz))  # only its dimensions are used
+    o = labelled.with_order_labels(o, branch=True, session=True, cashier=True, waiter=True)
     partners = pos.raw("res_partner").select(F.col("id").alias("partner_id"), F.col("name").alias("customer_name"))
     o = left_lookup(pos, o, "partner_id", partners, "res_partner")
     d = F.col("local_date")
@@ -120,7 +119,9 @@ def filter_options(pos: PosTables, companies: tuple[int, ...] = (), max_products
         "product",
     )
     methods = kind(pos.raw("pos_payment_method").where(in_companies("company_id", or_null=True)), "method")
-    rows = branches.unionByName(cashiers).unionByName(waiters).unionByName(categories).unionByName(products).unionByName(methods)
-    w = Window.partitionBy("kind").orderBy(F.asc_nulls_last("name"), F.asc("id"))
-    ranked = rows.withColumn("rank", F.row_number().over(w))
-    return ranked.where((F.col("kind") != "product") | (F.col("rank") <= max_products))
+    order = [F.asc_nulls_last("name"), F.asc("id")]
+    # The product catalogue can be large: keep its first rows with a distributed top-k, then number them.
+    first_products = ranked(products, order, max_products)
+    rows = branches.unionByName(cashiers).unionByName(waiters).unionByName(categories).unionByName(methods)
+    w = Window.partitionBy("kind").orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(w)).unionByName(first_products)
