@@ -1,11 +1,11 @@
 """The live dashboard payload and the daily closing bundle for one filter.
 
-Each dashboard section runs as its own Spark job and is written to a run
-folder as rows of ``(section, row)`` where ``row`` is one JSON record:
+The filtered fact sets are written once to the run folder (``Scope.materialized``);
+each dashboard section then runs as its own Spark job over those small tables
+and is written as rows of ``(section, row)`` where ``row`` is one JSON record:
 sections stay distributed however many rows they have, and a consumer groups
-them by section.  Measured at 150,000 orders, separate jobs over the
-uncached scope beat both one union-of-everything job and a persisted scope
-(filling the cache costs more than the re-reads it saves).  Settings switch the
+them by section.  Measured at 150,000 orders this beats one union-of-everything
+job and a persisted (cached) scope.  Settings switch the
 waiter, cashier and target parts on or off, like the dashboard's own
 settings do; the refresh interval is clamped to at least 30 seconds.
 """
@@ -13,6 +13,7 @@ settings do; the refresh interval is clamped to at least 30 seconds.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +25,10 @@ from tillsight.plans.kpis import kpi_bundle
 from tillsight.plans.scope import Scope
 
 
+# Section jobs submitted at the same time.
+CONCURRENT_SECTIONS = 4
+
+
 @dataclass(frozen=True)
 class Settings:
     refresh_seconds: int = 60
@@ -98,11 +103,17 @@ def as_json_rows(sections: dict[str, DataFrame]) -> DataFrame:
 def dashboard_refresh(scope: Scope, out_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Write the whole dashboard payload for the scope's filter below ``out_dir``; return it."""
     run = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    paths = []
-    for name, df in dashboard_sections(scope, settings).items():
+    scope = scope.materialized(f"{run}/_facts")
+    sections = dashboard_sections(scope, settings)
+
+    def write(name: str) -> str:
         path = f"{run}/{name}"
-        as_json_rows({name: df}).write.mode("errorifexists").parquet(path)
-        paths.append(path)
+        as_json_rows({name: sections[name]}).write.mode("errorifexists").parquet(path)
+        return path
+
+    # Sections are small jobs: several run at once so they share the executors.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SECTIONS) as pool:
+        paths = list(pool.map(write, sections))
     return scope.pos.spark.read.parquet(*paths)
 
 
@@ -123,7 +134,7 @@ def daily_closing_details(scope: Scope, out_dir: str) -> DataFrame:
     Each part is written to its own folder; the result lists the parts with
     their row counts.
     """
-    scope = scope.cached()
+    scope = scope.materialized(f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}/_facts")
     parts = {
         "daily_closing": closing.daily_closing(scope),
         "payment_rows": closing.closing_payment_rows(scope),
@@ -133,5 +144,4 @@ def daily_closing_details(scope: Scope, out_dir: str) -> DataFrame:
     }
     spark = scope.pos.spark
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in write_sections(parts, out_dir)]
-    scope.release()
     return spark.createDataFrame(rows, "section string, path string, rows bigint")

@@ -208,6 +208,26 @@ class Scope:
         """``P``: payments joined to their (known) method."""
         return self.all_payments.join(self.methods, "payment_method_id")
 
+    def materialized(self, folder: str) -> "Scope":
+        """The same scope reading its fact sets from tables written once below ``folder``.
+
+        For building many sections from one filter: the latest-version step,
+        the filter and the line/payment joins run once, lineage is cut (a lost
+        executor re-reads the written tables instead of recomputing), and
+        every section scans the small filtered tables.  ``folder`` should be a
+        new folder in the shared work area.
+        """
+        out = Scope(self.pos, self.f)
+        spark = self.pos.spark
+        root = folder.rstrip("/")
+        self.orders.write.mode("errorifexists").parquet(f"{root}/orders")
+        out.__dict__["orders"] = spark.read.parquet(f"{root}/orders")
+        # Lines and payments join the written orders, not the whole latest-version plan again.
+        for name in ("all_lines", "payments"):
+            getattr(out, name).write.mode("errorifexists").parquet(f"{root}/{name}")
+            out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+        return out
+
     def cached(self) -> "Scope":
         """The same scope with its fact sets persisted, for building many sections at once.
 
