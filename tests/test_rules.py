@@ -148,3 +148,35 @@ def test_totals_row_sums_numbers_and_blanks_zero(spark):
     df = spark.createDataFrame([("a", 1.5, 0), ("b", 2.0, 0)], "label string, amount double, n int")
     total = [r for r in with_totals(df).collect() if r.is_total][0]
     assert (total.label, total.amount, total.n) == ("Totals", 3.5, None)
+
+
+def test_saved_requests_are_normalised(spark):
+    from tillsight.plans.requests import normalize_requests
+
+    # Made-up saved filter requests in the loose shapes a form sends.
+    rows = [
+        (1, "[1, 0, 2]", None, '["done", "cancel"]', "Mars/Base", None),
+        (2, None, 7, None, "Europe/Berlin", "excl"),
+        (3, "5", None, '["cancel"]', None, None),
+    ]
+    df = spark.createDataFrame(rows, "request_id int, pos_config_ids string, cashier_id bigint, order_state string, timezone string, report_basis string")
+    got = {r.request_id: r for r in normalize_requests(df).collect()}
+    assert got[1].branches == [1, 2] and got[1].tz == "Africa/Addis_Ababa" and got[1].states == ["done"]
+    assert got[2].cashiers == [7] and got[2].tz == "Europe/Berlin" and got[2].basis == "excl" and got[2].branches == []
+    assert got[3].branches == [5] and got[3].states == ["paid", "done", "invoiced"]
+
+
+@pytest.mark.parametrize(
+    "drop, source, takeaway, dine",
+    [((), "takeaway", 0.0, 24.8), (("takeaway",), "table_id_inference", 16.8, 0.0), (("takeaway", "table_id"), "unavailable", 0.0, 0.0)],
+)
+def test_dine_takeaway_follows_stored_columns(spark, tmp_path, drop, source, takeaway, dine):
+    folder = str(tmp_path)
+    for name, schema in SCHEMAS.items():
+        df = spark.createDataFrame(ROWS[name], schema)
+        if name == "pos_order":
+            df = df.drop(*drop)
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    s = Scope(PosTables.from_folder(spark, folder), Filters(date_from=date(2025, 1, 1), date_to=date(2025, 1, 31)))
+    r = orders.dine_takeaway(s).first()
+    assert (r.source, r.takeaway_sales, r.dine_in_sales) == (source, takeaway, dine)
