@@ -72,5 +72,16 @@ def ranked(df: DataFrame, order: list[Column], limit: int | None, rank_col: str
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def with_parts(*parts: DataFrame) -> DataFrame:
+    """One row holding the columns of several single-row aggregates.
+
+    Each part becomes a scalar subquery returning a struct, so no join is
+    planned; every part must be a global aggregate (exactly one row).
+    """
+    spark = parts[0].sparkSession
+    structs = [p.select(F.struct(*p.columns)).scalar().alias(f"_p{i}") for i, p in enumerate(parts)]
+    return spark.range(1).select(*structs).select(*[f"_p{i}.*" for i in range(len(parts))])
+
+
 def ratio(num: str, den: str) -> Column:
     return safe_div(F.col(num), F.col(den))

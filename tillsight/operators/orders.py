@@ -32,8 +32,7 @@ def basis_metric_value(scope: Scope) -> DataFrame:
 def basis_metric(scope: Scope) -> DataFrame:
     """The headline figure under each of the four bases, with label and metric name."""
     o = scope.orders.agg(dsum(F.col("amount_total")).alias("incl"), dsum(F.col("amount_total") - F.col("amount_tax")).alias("excl"))
-    q = scope.filtered_lines.agg(m.quantity().alias("qty"))
-    both = o.crossJoin(q)
+    both = o.withColumn("qty", scope.filtered_lines.agg(m.quantity()).scalar())
     stack = ", ".join(f"'{b}', '{lbl}', '{name}', {('incl' if b == 'net' else b)}" for b, (lbl, name) in BASES.items())
     return both.selectExpr(f"stack({len(BASES)}, {stack}) AS (basis, basis_label, metric_name, value)")
 
@@ -45,7 +44,7 @@ def kpi_order_totals(scope: Scope) -> DataFrame:
         dsum(neg_abs(F.col("amount_total"))).alias("total_refunds"),
         dsum(F.col("amount_tax")).alias("total_tax"),
     )
-    out = o.crossJoin(basis_metric_value(scope).withColumnRenamed("value", "total_sales"))
+    out = o.withColumn("total_sales", basis_metric_value(scope).scalar())
     return out.select(
         F.col("total_orders").cast("bigint"),
         "net_sales",
@@ -148,8 +147,8 @@ def peak_heatmap(scope: Scope) -> DataFrame:
 def heatmap_intensity(scope: Scope, base: float = 0.15) -> DataFrame:
     """Shade of each cell: base + (1 - base) x sales / busiest cell; base everywhere when nothing sold."""
     cells = peak_heatmap(scope).select("day_number", "hour", "sales_amount")
-    mx = cells.agg(F.greatest(F.lit(0.0), F.max("sales_amount")).alias("m"))
-    return cells.crossJoin(mx).select(
+    busiest = cells.agg(F.greatest(F.lit(0.0), F.max("sales_amount"))).scalar()
+    return cells.withColumn("m", busiest).select(
         "day_number",
         "hour",
         "sales_amount",
@@ -226,8 +225,13 @@ def sales_trend_chart_points(scope: Scope, grouping: str | None = None, width: f
     so numbering them in one ordered window is cheap.
     """
     t = sales_trend(scope, grouping).select("label", F.col("total_sales").alias("value"))
-    stats = t.agg(F.count(F.lit(1)).alias("n"), F.greatest(F.lit(1.0), F.max("value")).alias("m"))
-    pts = t.withColumn("position", (F.row_number().over(Window.orderBy("label")) - 1).cast("int")).crossJoin(stats)
+    pts = t.withColumns(
+        {
+            "position": (F.row_number().over(Window.orderBy("label")) - 1).cast("int"),
+            "n": t.agg(F.count(F.lit(1))).scalar(),
+            "m": t.agg(F.greatest(F.lit(1.0), F.max("value"))).scalar(),
+        }
+    )
     return pts.select(
         "position",
         "label",

@@ -2,9 +2,9 @@
 
 Payments are joined to their orders on the order id and de-duplicated on
 ``(order id, payment id)``; every per-order step below (method names per
-order, distinct order counts) reuses that partitioning.  Shares divide by a
-one-row total joined onto the rows, never by an unpartitioned window over
-data that can grow.
+order, distinct order counts) reuses that partitioning.  Shares divide by
+the total taken as a scalar subquery (its own partial/final aggregate), never
+by an unpartitioned window over data that can grow.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ def payment_group(scope: Scope) -> DataFrame:
 
 
 def with_share(df: DataFrame, value: str, out: str = "percentage") -> DataFrame:
-    total = df.agg(F.sum(value).alias("_total"))
-    return df.crossJoin(total).withColumn(out, pct(F.col(value), F.col("_total"))).drop("_total")
+    """``out`` = value / Σ value x 100 (0 when the sum is 0), the sum as a scalar subquery."""
+    total = df.agg(F.sum(value)).scalar()
+    return df.withColumn(out, pct(F.col(value), total))
 
 
 def payment_methods(scope: Scope) -> DataFrame:

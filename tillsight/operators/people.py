@@ -153,4 +153,4 @@ def kpi_rates(scope: Scope) -> DataFrame:
     cashier = m.ranked(_cashier_groups(scope), cashier_order(), 50).agg(
         F.coalesce(F.avg("total_collected"), F.lit(0.0)).alias("sales_per_cashier")
     )
-    return hour.crossJoin(waiter).crossJoin(cashier)
+    return m.with_parts(hour, waiter, cashier)

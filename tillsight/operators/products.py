@@ -83,8 +83,7 @@ def top_products_chart(scope: Scope, bars: int = 12, floor_pct: float = 2.0) ->
         dsum(m.line_basis(scope.f.basis)).alias("value"), m.quantity().alias("quantity_sold")
     )
     top = m.ranked(g, [F.desc("value"), F.desc("quantity_sold"), F.asc_nulls_first("product_id")], bars, "pos1")
-    mx = top.agg(F.greatest(F.lit(0.0), F.max("value")).alias("m"))
-    out = top.crossJoin(mx).withColumn(
+    out = top.withColumn("m", top.agg(F.greatest(F.lit(0.0), F.max("value"))).scalar()).withColumn(
         "width",
         F.when(F.col("m") > 0, F.greatest(F.col("value") / F.col("m") * F.lit(100.0), F.lit(floor_pct))).otherwise(F.lit(0.0)),
     )

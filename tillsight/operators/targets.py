@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import dsum, pct, safe_div
+from tillsight.operators import measures as m
 from tillsight.plans.scope import Scope
 
 TARGET_GROUPS = {"branch": "pos_config_id", "cashier": "cashier_id", "waiter": "waiter_id", "company": "company_id"}
@@ -39,7 +40,7 @@ def target_summary(scope: Scope) -> DataFrame:
     )
     a = scope.orders.agg(dsum(F.col("amount_total")).alias("actual_sales"), F.count(F.lit(1)).cast("bigint").alias("actual_orders"))
     days_left = F.greatest(F.datediff(F.lit(f.date_to), F.lit(f.as_of)) + 1, F.lit(1))
-    row = t.crossJoin(a).withColumns(
+    row = m.with_parts(t, a).withColumns(
         {
             "actual_avg_order_value": safe_div(F.col("actual_sales"), F.col("actual_orders")),
             "remaining_target": F.greatest(F.col("monthly_target") - F.col("actual_sales"), F.lit(0.0)),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators import orders, people, products
+from tillsight.operators.measures import with_parts
 from tillsight.plans.scope import Scope
 
 # KPI keys in card order; the long form titles them from these names.
@@ -74,10 +75,7 @@ def kpi_bundle(scope: Scope) -> DataFrame:
         orders.branch_lead_summary(scope).select(F.col("summary").alias("branch_sales_comparison_summary")),
         people.kpi_rates(scope),
     ]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.crossJoin(p)
-    return row.select(*KPI_KEYS)
+    return with_parts(*parts).select(*KPI_KEYS)
 
 
 def kpi_long(scope: Scope) -> DataFrame:
