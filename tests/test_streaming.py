@@ -99,3 +99,12 @@ def test_chunk_files_cover_the_table(tmp_path):
     n = sum(pq.read_table(f"{tmp_path}/pos_order-{i:03d}.parquet").num_rows for i in range(3))
     assert n == pq.read_table(f"{src}/pos_order.parquet").num_rows
     assert pc.min(pq.read_table(f"{tmp_path}/pos_order-001.parquet")["write_date"]).as_py() is not None
+
+
+def test_compacted_result_table_reads_the_same(spark, duck, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "COMPACT_EVERY", 2)
+    src, result, again = run_in_chunks(spark, tmp_path, live.stream_daily_sales, parts=4)
+    expected = duck(src).execute(refsql.reference_sql("stream_daily_sales", FULL_PERIOD)).fetchall()
+    for got in (result, again):
+        ok, diff, a, b = same_rows(got.collect(), expected)
+        assert ok, (a, b, diff)

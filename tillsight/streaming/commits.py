@@ -59,6 +59,13 @@ class CommittedTable:
     def is_committed(self, batch_id: int) -> bool:
         return any(c.batch_id == batch_id for c in self._commits())
 
+    def dates(self) -> list:
+        """Every local date that has rows (the dates some commit rewrote)."""
+        return sorted({d for c in self._commits() for d in (c.dates or [])})
+
+    def commit_count(self) -> int:
+        return len(self._commits())
+
     def latest_path(self) -> str | None:
         """Folder of the newest committed batch (the whole table when each commit is a snapshot)."""
         commits = self._commits()
