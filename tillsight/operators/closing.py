@@ -40,13 +40,13 @@ def _type_sum(t: str) -> Column:
 
 def daily_closing(scope: Scope) -> DataFrame:
     """Closing sheet: sales, refunds, tax, takings by payment type, discounts, session times/balances."""
-    pay = scope.payments.groupBy("order_id").agg(
+    pay = scope.per_order_payments(
         _type_sum("cash").alias("cash"),
         _type_sum("bank").alias("bank"),
         _type_sum("mobile").alias("mobile"),
         _type_sum("other").alias("other"),
     )
-    disc = scope.filtered_lines.groupBy("order_id").agg(F.sum(m.line_discount()).alias("disc"))
+    disc = scope.per_order_lines(F.sum(m.line_discount()).alias("disc"))
     o = scope.orders.withColumnRenamed("id", "order_id")
     o = o.join(pay, "order_id", "left").join(disc, "order_id", "left")
     o = _with_key(scope, o)

@@ -38,13 +38,16 @@ def basis_metric(scope: Scope) -> DataFrame:
 
 
 def kpi_order_totals(scope: Scope) -> DataFrame:
+    """Order count, net sales, basis sales, refunds, tax and average order, in one pass over O
+    (the ``qty`` basis adds the line quantity as a scalar subquery)."""
     o = scope.orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
         dsum(F.col("amount_total")).alias("net_sales"),
         dsum(neg_abs(F.col("amount_total"))).alias("total_refunds"),
         dsum(F.col("amount_tax")).alias("total_tax"),
+        *([] if scope.f.basis == "qty" else [_basis_sum(scope).alias("total_sales")]),
     )
-    out = o.withColumn("total_sales", basis_metric_value(scope).scalar())
+    out = o if scope.f.basis != "qty" else o.withColumn("total_sales", basis_metric_value(scope).scalar())
     return out.select(
         F.col("total_orders").cast("bigint"),
         "net_sales",

@@ -247,6 +247,31 @@ class Scope:
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
+    # -- per-order sums -------------------------------------------------------
+    def per_order_payments(self, *aggs: Column) -> DataFrame:
+        """``aggs`` over each order's payments (one per id, known method), keyed ``order_id``.
+
+        Payments are repartitioned by order id once; the copy removal and the
+        per-order sums then run without another shuffle, and the result joins
+        the filtered orders (partitioned by id) without one either.  Orders
+        outside the filter drop out at that join.
+        """
+        p = self.pos.raw("pos_payment").select(*PAYMENT_COLUMNS).withColumnRenamed("pos_order_id", "order_id")
+        p = p.repartition("order_id").dropDuplicates(["order_id", "id"]).join(self.methods, "payment_method_id")
+        return p.groupBy("order_id").agg(*aggs)
+
+    def per_order_lines(self, *aggs: Column, known_product: bool = True) -> DataFrame:
+        """``aggs`` over each order's lines (one per id; with a known product unless told otherwise),
+        applying the line's own product/category test, keyed ``order_id``."""
+        ln = self.pos.raw("pos_order_line").select(*LINE_COLUMNS)
+        if known_product or self.f.products or self.f.categories:
+            ln = ln.join(self.products.select("product_id", "category_id"), "product_id")
+            if self.f.products:
+                ln = ln.where(F.col("product_id").isin(list(self.f.products)))
+            if self.f.categories:
+                ln = ln.where(F.col("category_id").isin(list(self.f.categories)))
+        return ln.repartition("order_id").dropDuplicates(["order_id", "id"]).groupBy("order_id").agg(*aggs)
+
     # -- label helpers ---------------------------------------------------
     def with_order_labels(self, df: DataFrame, *, branch=False, session=False, cashier=False, waiter=False) -> DataFrame:
         """Attach display names for the order keys present in ``df`` (left joins: ids not found stay null)."""
