@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.labels import NO_CASHIER, NO_WAITER
-from tillsight.functions.money import dsum, neg_abs, safe_div
+from tillsight.functions.money import dsum, neg_abs, safe_div, zero
 from tillsight.operators import measures as m
 from tillsight.plans.scope import Scope
 
@@ -68,16 +68,24 @@ def closing_waiter_rows(scope: Scope, limit: int = 500) -> DataFrame:
 
 
 def _cashier_groups(scope: Scope) -> DataFrame:
-    """Per cashier (null user = one group): collected, sales, orders, refunds, discounts."""
-    orders = scope.orders.groupBy("user_id").agg(
+    """Per cashier (null user = one group): collected, sales, orders, refunds, discounts.
+
+    Every line of an order counts for its discount (unknown products too); the
+    lines are summed per order first and joined to the orders once, so the
+    whole ranking is one aggregation over one row per order.
+    """
+    per_order = scope.per_order_lines(
+        F.sum(m.line_discount()).alias("disc"), F.sum("qty").alias("order_qty"), known_product=False, line_test=False
+    )
+    o = scope.orders.withColumnRenamed("id", "order_id").join(per_order, "order_id", "left")
+    basis = m.order_basis(scope.f.basis, F.coalesce(F.col("order_qty"), zero()))
+    g = o.groupBy("user_id").agg(
         dsum(F.col("amount_paid")).alias("total_collected"),
-        dsum(m.order_basis(scope.f.basis)).alias("total_sales"),
+        dsum(basis).alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("number_of_orders"),
         dsum(neg_abs(F.col("amount_total"))).alias("refunds"),
+        dsum(F.col("disc")).alias("discounts"),
     )
-    disc = scope.all_lines.groupBy(F.col("user_id").alias("d_user")).agg(m.discount_sum().alias("discounts"))
-    g = orders.join(disc, orders.user_id.eqNullSafe(disc.d_user), "left").drop("d_user")
-    g = g.withColumn("discounts", F.coalesce(F.col("discounts"), F.lit(0.0)))
     g = g.join(scope.cashiers, "user_id", "left").withColumn(
         "cashier_name", F.coalesce(F.col("cashier_name"), F.lit(NO_CASHIER))
     )

@@ -260,11 +260,17 @@ class Scope:
         p = p.repartition("order_id").dropDuplicates(["order_id", "id"]).join(self.methods, "payment_method_id")
         return p.groupBy("order_id").agg(*aggs)
 
-    def per_order_lines(self, *aggs: Column, known_product: bool = True) -> DataFrame:
-        """``aggs`` over each order's lines (one per id; with a known product unless told otherwise),
-        applying the line's own product/category test, keyed ``order_id``."""
+    def per_order_lines(self, *aggs: Column, known_product: bool = True, line_test: bool = True) -> DataFrame:
+        """``aggs`` over each order's lines (one per id), keyed ``order_id``.
+
+        By default only lines with a known product that pass the line's own
+        product/category test count; ``known_product=False, line_test=False``
+        takes every line of the order.
+        """
         ln = self.pos.raw("pos_order_line").select(*LINE_COLUMNS)
-        if known_product or self.f.products or self.f.categories:
+        if not line_test:
+            pass
+        elif known_product or self.f.products or self.f.categories:
             ln = ln.join(self.products.select("product_id", "category_id"), "product_id")
             if self.f.products:
                 ln = ln.where(F.col("product_id").isin(list(self.f.products)))
