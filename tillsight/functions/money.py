@@ -27,19 +27,11 @@ def neg_abs(value: Column) -> Column:
     return F.when(value < 0, -value).otherwise(zero())
 
 
-def pos_part(value: Column, cond: Column) -> Column:
-    return F.when(cond, value).otherwise(zero())
-
-
 def dsum(value: Column) -> Column:
     """Exact sum, 0 when there are no rows, as double."""
     return F.coalesce(F.sum(value), zero()).cast("double")
 
 
-def dbl(value: Column) -> Column:
-    return value.cast("double")
-
-
 def safe_div(num: Column, den: Column) -> Column:
     """num / den as doubles; 0 when den is 0 or null."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import zero, discount_amount, dsum, neg_abs, safe_div
+from tillsight.functions.money import discount_amount, dsum, neg_abs, zero
 
 
 def line_basis(basis: str) -> Column:
@@ -55,10 +55,6 @@ def quantity() -> Column:
     return dsum(F.col("qty"))
 
 
-def distinct_orders(col: str = "order_id") -> Column:
-    return F.countDistinct(col)
-
-
 def ranked(df: DataFrame, order: list[Column], limit: int | None, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``limit`` rows in ``order`` and number them from 1.
 
@@ -81,7 +77,3 @@ def with_parts(*parts: DataFrame) -> DataFrame:
     spark = parts[0].sparkSession
     structs = [p.select(F.struct(*p.columns)).scalar().alias(f"_p{i}") for i, p in enumerate(parts)]
     return spark.range(1).select(*structs).select(*[f"_p{i}.*" for i in range(len(parts))])
-
-
-def ratio(num: str, den: str) -> Column:
-    return safe_div(F.col(num), F.col(den))

@@ -228,25 +228,6 @@ class Scope:
             out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
         return out
 
-    def cached(self) -> "Scope":
-        """The same scope with its fact sets persisted, for building many sections at once.
-
-        Persisted blocks lost with an executor are recomputed from the (short)
-        lineage: scan, latest version, filter, join.
-        """
-        from pyspark import StorageLevel
-
-        for name in ("orders", "all_lines", "payments"):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-            df.count()  # fill the cache once, before many sections read it
-            self.__dict__[name] = df
-        return self
-
-    def release(self) -> None:
-        for name in ("orders", "all_lines", "payments"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
     # -- per-order sums -------------------------------------------------------
     def per_order_payments(self, *aggs: Column) -> DataFrame:
         """``aggs`` over each order's payments (one per id, known method), keyed ``order_id``.
