@@ -98,6 +98,11 @@ def cashier_order() -> list:
     return [F.desc("total_sales"), F.desc("total_collected"), F.asc_nulls_first("cashier_id")]
 
 
+def cashier_ranking(scope: Scope, limit: int) -> DataFrame:
+    """The first ``limit`` cashiers by sales, collected, id (without their payment lists)."""
+    return m.ranked(_cashier_groups(scope), cashier_order(), limit)
+
+
 def cashier_method_lists(scope: Scope) -> DataFrame:
     """cashier_id -> [(payment_method_name, amount)] sorted by amount desc, name asc."""
     per = scope.payments.groupBy("user_id", "payment_method_name").agg(dsum(F.col("amount")).alias("amount"))

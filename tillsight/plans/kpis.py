@@ -66,7 +66,7 @@ def kpi_bundle(scope: Scope) -> DataFrame:
         _first(products.top_products(scope, 1), "product_name", "best_selling_product", "No sales"),
         _first(products.top_categories(scope, 1), "category_name", "best_selling_category", "No sales"),
         _first(people.waiter_performance(scope, 1), "waiter_name", "top_waiter", "No waiter"),
-        _first(people.cashier_performance(scope, 1), "cashier_name", "top_cashier", "No cashier"),
+        _first(people.cashier_ranking(scope, 1), "cashier_name", "top_cashier", "No cashier"),
         _first(orders.peak_hours(scope, 1), "label", "peak_sales_hour", "No data"),
         _first(orders.peak_days(scope, 1), "label", "peak_sales_day", "No data"),
         orders.dine_takeaway(scope).select(
