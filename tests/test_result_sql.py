@@ -4,9 +4,9 @@ import pytest
 
 from conftest import data_dir
 from helpers import same_rows
-from tillsight import catalog, refsql
+from tillsight import catalog, resultsql
 
-NAMES = refsql.available()
+NAMES = resultsql.available()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -14,7 +14,7 @@ NAMES = refsql.available()
 def test_query_matches_sql(spark, duck, name, folder):
     path = data_dir(folder)
     df = getattr(catalog, name)(spark, path)
-    res = duck(path).execute(refsql.reference_sql(name, catalog.FULL_PERIOD))
+    res = duck(path).execute(resultsql.result_sql(name, catalog.FULL_PERIOD))
     assert [c[0] for c in res.description] == df.columns
     ok, diff, n_spark, n_sql = same_rows(df.collect(), res.fetchall())
     assert ok, (n_spark, n_sql, diff)

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from conftest import POS_TABLES, data_dir
 from helpers import same_rows
-from tillsight import refsql
+from tillsight import resultsql
 from tillsight.catalog import FULL_PERIOD
 from tillsight.streaming import live
 
@@ -43,7 +43,7 @@ def stage(src_dir: str, feed_dir: str, upto: int, parts: int) -> None:
 
 
 def batch_sql(duck, folder, sql):
-    body = refsql.reference_sql("stream_daily_sales", FULL_PERIOD) if sql is None else sql
+    body = resultsql.result_sql("stream_daily_sales", FULL_PERIOD) if sql is None else sql
     return duck(folder).execute(body).fetchall()
 
 
@@ -66,7 +66,7 @@ def run_in_chunks(spark, tmp_path, query, parts=3):
 
 def test_hourly_sales_in_chunks_equals_batch(spark, duck, tmp_path):
     src, result, again = run_in_chunks(spark, tmp_path, live.stream_hourly_sales)
-    expected = duck(src).execute(refsql.reference_sql("stream_hourly_sales", FULL_PERIOD)).fetchall()
+    expected = duck(src).execute(resultsql.result_sql("stream_hourly_sales", FULL_PERIOD)).fetchall()
     for got in (result, again):
         ok, diff, a, b = same_rows(got.collect(), expected)
         assert ok, (a, b, diff)
@@ -74,21 +74,21 @@ def test_hourly_sales_in_chunks_equals_batch(spark, duck, tmp_path):
 
 def test_payment_mix_in_chunks_equals_batch(spark, duck, tmp_path):
     src, result, again = run_in_chunks(spark, tmp_path, live.stream_payment_mix)
-    expected = duck(src).execute(refsql.reference_sql("stream_payment_mix", FULL_PERIOD)).fetchall()
+    expected = duck(src).execute(resultsql.result_sql("stream_payment_mix", FULL_PERIOD)).fetchall()
     ok, diff, a, b = same_rows(result.collect(), expected)
     assert ok, (a, b, diff)
 
 
 def test_order_upsert_in_chunks_equals_latest_versions(spark, duck, tmp_path):
     src, result, again = run_in_chunks(spark, tmp_path, live.stream_order_upsert)
-    expected = duck(src).execute(refsql.reference_sql("stream_order_upsert", FULL_PERIOD)).fetchall()
+    expected = duck(src).execute(resultsql.result_sql("stream_order_upsert", FULL_PERIOD)).fetchall()
     ok, diff, a, b = same_rows(again.collect(), expected)
     assert ok, (a, b, diff)
 
 
 def test_daily_cube_in_chunks_equals_batch(spark, duck, tmp_path):
     src, result, again = run_in_chunks(spark, tmp_path, live.daily_payment_cube)
-    expected = duck(src).execute(refsql.reference_sql("daily_payment_cube", FULL_PERIOD)).fetchall()
+    expected = duck(src).execute(resultsql.result_sql("daily_payment_cube", FULL_PERIOD)).fetchall()
     ok, diff, a, b = same_rows(result.collect(), expected)
     assert ok, (a, b, diff)
 
@@ -104,7 +104,7 @@ def test_chunk_files_cover_the_table(tmp_path):
 def test_compacted_result_table_reads_the_same(spark, duck, tmp_path, monkeypatch):
     monkeypatch.setattr(live, "COMPACT_EVERY", 2)
     src, result, again = run_in_chunks(spark, tmp_path, live.stream_daily_sales, parts=4)
-    expected = duck(src).execute(refsql.reference_sql("stream_daily_sales", FULL_PERIOD)).fetchall()
+    expected = duck(src).execute(resultsql.result_sql("stream_daily_sales", FULL_PERIOD)).fetchall()
     for got in (result, again):
         ok, diff, a, b = same_rows(got.collect(), expected)
         assert ok, (a, b, diff)

@@ -29,7 +29,7 @@ def available() -> list[str]:
     return sorted(_index())
 
 
-def reference_sql(name: str, f: Filters) -> str:
+def result_sql(name: str, f: Filters) -> str:
     body = _index()[name].read_text()
     if "-- standalone" not in body:
         body = (_ROOT / "plans" / "scope.sql").read_text() + body
