@@ -24,6 +24,29 @@ def work_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state and results")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (once per application).
+
+    Steps that run Python on executors (the live aggregates' stateful step)
+    refer to functions of this package; the package is zipped into the work
+    folder and added with ``addPyFile``, as job code is shipped to a cluster.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    # The archive is built on the driver and Spark itself serves it to the executors.
+    staging = tempfile.mkdtemp(prefix="tillsight-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tillsight"), "zip", os.path.dirname(package), "tillsight")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the work folder for one run of job ``name``."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
