@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.llm.licenses import scan_licenses
 from tillsight.llm.near_duplicates import near_duplicates
+from tillsight.llm.secrets import find_secrets
 from tillsight.llm.token_counts import token_counts
 from tillsight.llm.token_files import read_token_files, token_digests, write_token_files
 from tillsight.llm.tokenizers import default_path
+from tillsight.llm.warc import archived_pages, read_archives, write_archives
 from tillsight.workspace import run_folder
 
 
@@ -26,3 +29,18 @@ def export_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     files = run_folder(spark, "token-files")
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), files, default_path("word_bpe_49k.json"), end_id=1)
     return token_digests(read_token_files(spark, files))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences that a document, or one of its paragraphs or lines, consists of."""
+    return scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC files, equal payloads once, and read back from them."""
+    return archived_pages(read_archives(write_archives(spark.read.parquet(f"{folder}/pages.parquet"))))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys, hexadecimal keys and prefixed tokens in every document."""
+    return find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
