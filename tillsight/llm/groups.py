@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.workspace import run_folder
@@ -46,6 +46,17 @@ def per_sorted_group(df: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.
     return df.repartition(F.col(key)).sortWithinPartitions(key).mapInPandas(run, schema)
 
 
+def dealt_in_blocks(df: DataFrame, group: str, blocks: Column, member: str) -> DataFrame:
+    """Deal each group's rows into ``blocks`` blocks and let every two blocks, and each with itself, meet.
+
+    Adds ``block`` and ``meeting``.  Any two members of a group meet somewhere, members of different blocks
+    exactly once, and no meeting is larger than two blocks.
+    """
+    dealt = df.withColumn("_blocks", F.greatest(blocks, F.lit(1)).cast("long")).withColumn("block", F.pmod(F.xxhash64(member), F.col("_blocks")))
+    with_each = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda other: F.xxhash64(group, F.least("block", other), F.greatest("block", other)))
+    return dealt.withColumn("meeting", F.explode(with_each)).drop("_blocks")
+
+
 def spanning_links(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Links that join everything connected among ``count`` items, without listing all pairs.
 

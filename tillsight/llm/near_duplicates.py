@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.groups import components, per_sorted_group, spanning_links, written
+from tillsight.llm.groups import components, dealt_in_blocks, per_sorted_group, spanning_links, written
 from tillsight.llm.shingles import scramble, shingle_sets, super_minhash
 from tillsight.workspace import ship_package
 
@@ -50,18 +50,6 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, schema)
 
 
-def _blocked(df: DataFrame, group: str, blocks, member: str) -> DataFrame:
-    """Deal each group out in pairs of ``blocks`` blocks: any two members meet in at least one pair."""
-    dealt = df.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")))
-    others = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.greatest(F.col("_blocks") - 1, F.lit(1))),
-        lambda other: F.xxhash64(group, F.least("_own", other), F.greatest("_own", other)),
-    )
-    alone = F.array(F.xxhash64(F.col(group)))
-    with_others = F.array_except(others, F.array(F.xxhash64(group, "_own", "_own")))
-    return dealt.withColumn("meeting", F.explode(F.when(F.col("_blocks") > 1, with_others).otherwise(alone))).drop("_blocks", "_own")
-
-
 def _loose_links(threshold: float):
     def work(frame: pd.DataFrame) -> pd.DataFrame:
         ids, sizes = frame["doc_id"].to_numpy(), frame["n_shingles"].to_numpy()
@@ -142,7 +130,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bands = first.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(SLOTS // ROWS - 1))).alias("band"))
     bands = bands.select("doc_id", F.xxhash64("band", F.substring("signature", F.col("band") * ROWS + 1, F.lit(ROWS))).alias("key"))
     met = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    meetings = _blocked(bands.join(met, "key"), "key", F.ceil(F.col("members") / BLOCK_MEMBERS), "doc_id")
+    meetings = dealt_in_blocks(bands.join(met, "key"), "key", F.ceil(F.col("members") / BLOCK_MEMBERS), "doc_id")
     meetings = meetings.join(first.select("doc_id", "n_shingles", "signature"), "doc_id").select("meeting", "doc_id", "n_shingles", "signature")
     loose = components(per_sorted_group(meetings, "meeting", _loose_links(percent / 100), "a long, b long"))
 
@@ -150,7 +138,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id")
     sets = written(_full_sets(texts, words), "near-duplicate-sets")
     weight = sets.groupBy("cluster").agg(F.sum("n_shingles").alias("shingles_in_all"))
-    dealt = _blocked(sets.join(weight, "cluster"), "cluster", F.ceil(F.col("shingles_in_all") / BLOCK_SHINGLES), "doc_id")
+    dealt = dealt_in_blocks(sets.join(weight, "cluster"), "cluster", F.ceil(F.col("shingles_in_all") / BLOCK_SHINGLES), "doc_id")
     exact = per_sorted_group(dealt.select("meeting", "doc_id", "shingles"), "meeting", _exact_links(words, percent), "a long, b long")
     joined = components(exact)
 
