@@ -154,3 +154,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     scored = _scored(rare.drop("common", "seeds").join(items.withColumnRenamed("text", "item_text"), "item_id"))
     best = scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.score", "best.end_word")
+
+
+def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents in which a benchmark item is found; columns unchanged.
+
+    Documents are taken out by id, so rows without an id stay.
+    """
+    return docs.join(find_contamination(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

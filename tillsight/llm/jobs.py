@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.llm.contamination import find_contamination
 from tillsight.llm.licenses import scan_licenses
+from tillsight.llm.mixing import mix_sources
 from tillsight.llm.near_duplicates import near_duplicates
+from tillsight.llm.quality import fit_quality, score_quality
 from tillsight.llm.secrets import find_secrets
+from tillsight.llm.similar_vectors import similar_vectors
 from tillsight.llm.token_counts import token_counts
 from tillsight.llm.token_files import read_token_files, token_digests, write_token_files
 from tillsight.llm.tokenizers import default_path
@@ -44,3 +48,24 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, access keys, hexadecimal keys and prefixed tokens in every document."""
     return find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def draw_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a source mixture near full entropy, once for every pass that takes them."""
+    return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), entropy=0.95, repeats=4.0).select("doc_id", "source", "pass")
+
+
+def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a model learned from the labelled ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return score_quality(docs, fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold whole or edited benchmark items, with the alignment score."""
+    return find_contamination(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.95)

@@ -147,3 +147,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     out = sketches.select("doc_id", *same).join(groups, same, "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest doc_id; columns unchanged.
+
+    Rows that share a doc_id are one document, of which one row stays.  Rows without an id stay.
+    """
+    dropped = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct()
+    known = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
