@@ -180,3 +180,34 @@ def test_dine_takeaway_follows_stored_columns(spark, tmp_path, drop, source, tak
     s = Scope(PosTables.from_folder(spark, folder), Filters(date_from=date(2025, 1, 1), date_to=date(2025, 1, 31)))
     r = orders.dine_takeaway(s).first()
     assert (r.source, r.takeaway_sales, r.dine_in_sales) == (source, takeaway, dine)
+
+
+def test_quantity_basis_counts_every_line_of_an_order(tiny):
+    by_quantity = Scope(tiny.pos, tiny.f.with_(basis="qty"))
+    assert {r.label: r.basis_amount for r in orders.sales_trend(by_quantity).collect()} == {"2025-01-01": 3.0, "2025-01-02": -0.5}
+    assert sum(r.sales_amount for r in orders.peak_hours(by_quantity).collect()) == pytest.approx(2.5)
+    assert sum(r.total_sales for r in closing.daily_closing(by_quantity).collect()) == pytest.approx(3.5)
+    assert orders.dine_takeaway(by_quantity).first().dine_in_sales == pytest.approx(3.5)
+
+
+def test_exported_tables_have_a_label_and_plain_numbers(tiny, tmp_path):
+    from tillsight.plans.report import export_report
+
+    written = {r.section: r.path for r in export_report(tiny, str(tmp_path), "cashier_performance").collect()}
+    assert list(written)[0] == "KPI Summary"
+    rows = tiny.pos.spark.read.option("header", True).csv(written["Cashier Sales"]).collect()
+    total = [r for r in rows if r["Rank"] == "Totals"]
+    assert len(total) == 1 and total[0]["Cashier Id"] is None and total[0]["Total Sales"] == "16.8"
+
+
+def test_written_facts_are_all_that_closing_reads(tiny, tmp_path):
+    written = tiny.materialized(f"{tmp_path}/facts")
+    for report in (closing.daily_closing, people.cashier_performance):
+        plan = report(written)._jdf.queryExecution().toString()
+        assert "pos_order_line.parquet" not in plan and "pos_payment.parquet" not in plan
+
+
+def test_line_tests_reach_the_scan(tiny):
+    plan = breakdowns.discount_by(Scope(tiny.pos, tiny.f.with_(products=(100,))), "cashier")._jdf.queryExecution().toString()
+    pushed = next(line for line in plan.split("\n") if "PushedFilters" in line and "GreaterThan(discount" in line)
+    assert "product_id" in pushed

@@ -108,3 +108,17 @@ def test_compacted_result_table_reads_the_same(spark, duck, tmp_path, monkeypatc
     for got in (result, again):
         ok, diff, a, b = same_rows(got.collect(), expected)
         assert ok, (a, b, diff)
+
+
+def test_tables_in_folders_of_files_are_streamed_whole(spark, duck, tmp_path):
+    src = data_dir("sf0.001")
+    for t in POS_TABLES:
+        spark.read.parquet(f"{src}/{t}.parquet").repartition(3).write.parquet(f"{tmp_path}/{t}.parquet")
+    expected = duck(src).execute(resultsql.result_sql("stream_payment_mix", FULL_PERIOD)).fetchall()
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            ok, diff, a, b = same_rows(live.stream_payment_mix(spark, str(tmp_path)).collect(), expected)
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+        assert ok, (a, b, diff)

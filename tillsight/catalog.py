@@ -1,10 +1,10 @@
 """Ready-made report jobs: each takes a Spark session and the folder holding the
 tables (``<folder>/<table>.parquet``) and returns the report as a DataFrame.
 
-Unless a ``Filters`` value is given, a job reports on ``FULL_PERIOD``: every
-sale of the export's two trading years (2024 and 2025, plus the first local
-day of 2026 that late-evening UTC sales fall on), all companies, basis
-"incl", as of 2026-01-01.
+Unless a ``Filters`` value is given, a job reports on every sale there is, of
+all companies, with basis "incl".  Only jobs whose output shows the period or
+counts its days (targets, the report header, the dashboard with its target
+cards) use ``FULL_PERIOD``, the trading years 2024 and 2025.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from tillsight.filters import DEFAULT_TZ, Filters
 from tillsight.operators import (
     branches,
     breakdowns,
+    checks,
     closing,
     dimensions,
     grouped,
+    growth,
     orders,
     payments,
     people,
@@ -36,11 +38,13 @@ from tillsight.workspace import run_folder
 
 FULL_PERIOD = Filters(date_from=date(2024, 1, 1), date_to=date(2026, 1, 1), today=date(2026, 1, 1))
 
+ALL_SALES = Filters(date_from=date(1900, 1, 1), date_to=date(2999, 12, 31))
+
 Opt = Filters | None
 
 
 def scope(spark: SparkSession, folder: str, filters: Opt = None) -> Scope:
-    return Scope(PosTables.from_folder(spark, folder), filters or FULL_PERIOD)
+    return Scope(PosTables.from_folder(spark, folder), filters or ALL_SALES)
 
 
 # -- filter model and look-ups ------------------------------------------------
@@ -346,14 +350,32 @@ def raw_orders(spark: SparkSession, folder: str, filters: Opt = None) -> DataFra
 
 # -- targets ------------------------------------------------------------------------
 def target_summary(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
-    return targets.target_summary(scope(spark, folder, filters))
+    return targets.target_summary(scope(spark, folder, filters or FULL_PERIOD))
 
 
 def target_totals(spark: SparkSession, folder: str, grouping: str = "branch") -> DataFrame:
-    return targets.target_totals(scope(spark, folder), grouping)
+    return targets.target_totals(scope(spark, folder, FULL_PERIOD), grouping)
+
+
+# -- checks and longer views --------------------------------------------------------
+def order_reconciliation(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return checks.order_reconciliation(scope(spark, folder, filters))
+
+
+def session_cash_reconciliation(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return checks.session_cash_reconciliation(scope(spark, folder, filters))
+
+
+def branch_monthly_growth(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return growth.branch_monthly_growth(scope(spark, folder, filters))
+
+
+def product_pairs(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return growth.product_pairs(scope(spark, folder, filters))
 
 
 # -- loads, live figures, incremental tables ----------------------------------------
+# Live jobs resume from ``out_root`` when it is given; without it each call starts anew.
 def ingest_orders_current(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_orders(spark, f"{folder.rstrip('/')}/pos_order.parquet", run_folder(spark, "ingest")).table
 
@@ -366,24 +388,24 @@ def ingest_payments(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_payments(PosTables.from_folder(spark, folder), run_folder(spark, "ingest")).table
 
 
-def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return live.stream_order_upsert(spark, folder)
+def stream_order_upsert(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.stream_order_upsert(spark, folder, out_root=out_root)
 
 
-def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return live.stream_hourly_sales(spark, folder)
+def stream_hourly_sales(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.stream_hourly_sales(spark, folder, out_root=out_root)
 
 
-def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return live.stream_daily_sales(spark, folder)
+def stream_daily_sales(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.stream_daily_sales(spark, folder, out_root=out_root)
 
 
-def stream_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return live.stream_payment_mix(spark, folder)
+def stream_payment_mix(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.stream_payment_mix(spark, folder, out_root=out_root)
 
 
-def daily_payment_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return live.daily_payment_cube(spark, folder)
+def daily_payment_cube(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.daily_payment_cube(spark, folder, out_root=out_root)
 
 
 # -- composition ------------------------------------------------------------------------
@@ -401,7 +423,7 @@ def section_totals(spark: SparkSession, folder: str, filters: Opt = None) -> Dat
 
 
 def report_metadata(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
-    return report.report_metadata(scope(spark, folder, filters))
+    return report.report_metadata(scope(spark, folder, filters or FULL_PERIOD))
 
 
 def report_export(spark: SparkSession, folder: str, filters: Opt = None, report_type: str = "management_summary") -> DataFrame:
@@ -409,7 +431,7 @@ def report_export(spark: SparkSession, folder: str, filters: Opt = None, report_
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
-    return dashboard.dashboard_refresh(scope(spark, folder, filters), run_folder(spark, "dashboard"))
+    return dashboard.dashboard_refresh(scope(spark, folder, filters or FULL_PERIOD), run_folder(spark, "dashboard"))
 
 
 def daily_closing_details(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:

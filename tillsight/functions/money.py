@@ -39,3 +39,9 @@ def safe_div(num: Column, den: Column) -> Column:
 
 def pct(num: Column, den: Column) -> Column:
     return safe_div(num, den) * F.lit(100.0)
+
+
+def plain_number(value: Column) -> Column:
+    """A number as text with up to four decimals and never an exponent: 100620960.8, 12, 0.125."""
+    text = F.round(value.cast("decimal(38,6)"), 4).cast("string")
+    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")

@@ -45,7 +45,7 @@ def refund_by(scope: Scope, kind: str, limit: int = 50) -> DataFrame:
 
 def discount_by(scope: Scope, kind: str, limit: int = 20) -> DataFrame:
     """Discount given on discounted lines per group."""
-    ln = scope.filtered_lines.where(F.col("discount") > 0)
+    ln = scope.lines_where(F.col("discount") > 0)
     g = group_rows(
         scope,
         ln,

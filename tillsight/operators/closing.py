@@ -47,7 +47,7 @@ def daily_closing(scope: Scope) -> DataFrame:
         _type_sum("other").alias("other"),
     )
     disc = scope.per_order_lines(F.sum(m.line_discount()).alias("disc"))
-    o = scope.orders.withColumnRenamed("id", "order_id")
+    o = scope.basis_orders.withColumnRenamed("id", "order_id")
     o = o.join(pay, "order_id", "left").join(disc, "order_id", "left")
     o = _with_key(scope, o)
     sess = scope.sessions

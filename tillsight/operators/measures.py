@@ -17,12 +17,12 @@ def line_basis(basis: str) -> Column:
     return F.col("price_subtotal_incl")
 
 
-def order_basis(basis: str, order_qty: Column | None = None) -> Column:
-    """Per-order value of the metric basis; ``qty`` needs the order's line quantity."""
+def order_basis(basis: str) -> Column:
+    """Per-order value of the metric basis; ``qty`` needs ``Scope.basis_orders``, which carry the order's quantity."""
     if basis == "excl":
         return F.col("amount_total") - F.col("amount_tax")
     if basis == "qty":
-        return order_qty if order_qty is not None else F.lit(None)
+        return F.col("order_qty")
     return F.col("amount_total")
 
 

@@ -77,11 +77,11 @@ def kpi_payment_split(scope: Scope) -> DataFrame:
 def sales_trend(scope: Scope, grouping: str | None = None) -> DataFrame:
     """Sales per local day, ISO week, month or year, sorted by label."""
     g = grouping or scope.f.grouping
-    o = scope.orders.withColumn("label", timeparts.period_label(F.col("local_date"), g))
+    o = scope.basis_orders.withColumn("label", timeparts.period_label(F.col("local_date"), g))
     return (
         o.groupBy("label")
         .agg(
-            dsum(F.when(F.col("amount_total") >= 0, F.col("amount_total")).otherwise(zero())).alias("total_sales"),
+            dsum(F.when(F.col("amount_total") >= 0, m.order_basis(scope.f.basis)).otherwise(zero())).alias("total_sales"),
             _basis_sum(scope).alias("basis_amount"),
             dsum(F.col("amount_total")).alias("net_sales"),
             F.count(F.lit(1)).cast("bigint").alias("order_count"),
@@ -92,7 +92,7 @@ def sales_trend(scope: Scope, grouping: str | None = None) -> DataFrame:
 
 
 def _time_cells(scope: Scope, *keys: str) -> DataFrame:
-    o = scope.orders.withColumns(
+    o = scope.basis_orders.withColumns(
         {
             "hour": F.hour("local_ts").cast("int"),
             "day_number": timeparts.iso_weekday(F.col("local_date")),
@@ -169,7 +169,7 @@ def dine_takeaway(scope: Scope) -> DataFrame:
     the split is reported as unavailable.
     """
     basis = m.order_basis(scope.f.basis)
-    o = scope.orders
+    o = scope.basis_orders
     if scope.pos.has_column("pos_order", "takeaway"):
         take, dine, source = F.col("takeaway"), ~F.col("takeaway"), "takeaway"
     elif scope.pos.has_column("pos_order", "table_id"):

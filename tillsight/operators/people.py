@@ -78,10 +78,10 @@ def _cashier_groups(scope: Scope) -> DataFrame:
         F.sum(m.line_discount()).alias("disc"), F.sum("qty").alias("order_qty"), known_product=False, line_test=False
     )
     o = scope.orders.withColumnRenamed("id", "order_id").join(per_order, "order_id", "left")
-    basis = m.order_basis(scope.f.basis, F.coalesce(F.col("order_qty"), zero()))
+    o = o.withColumn("order_qty", F.coalesce("order_qty", zero()))
     g = o.groupBy("user_id").agg(
         dsum(F.col("amount_paid")).alias("total_collected"),
-        dsum(basis).alias("total_sales"),
+        dsum(m.order_basis(scope.f.basis)).alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("number_of_orders"),
         dsum(neg_abs(F.col("amount_total"))).alias("refunds"),
         dsum(F.col("disc")).alias("discounts"),

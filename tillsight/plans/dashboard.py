@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators import branches, closing, grouped, orders, payments, people, products, targets, tax
+from tillsight.operators import branches, breakdowns, closing, grouped, orders, payments, people, products, targets, tax
 from tillsight.plans.kpis import kpi_bundle
 from tillsight.plans.scope import Scope
 
@@ -82,6 +82,9 @@ def dashboard_sections(scope: Scope, settings: Settings = Settings()) -> dict[st
         "daily_closing": closing.daily_closing(scope),
         "dine_takeaway": orders.dine_takeaway(scope),
     }
+    for kind in breakdowns.BREAKDOWNS:
+        s[f"refund_by_{kind}"] = breakdowns.refund_by(scope, kind)
+        s[f"discount_by_{kind}"] = breakdowns.discount_by(scope, kind)
     if settings.enable_waiter_analytics:
         s["waiter_performance"] = people.waiter_performance(scope)
     if settings.enable_cashier_analytics:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.money import plain_number
 from tillsight.operators import orders, people, products
 from tillsight.operators.measures import with_parts
 from tillsight.plans.scope import Scope
@@ -81,8 +82,9 @@ def kpi_bundle(scope: Scope) -> DataFrame:
 def kpi_long(scope: Scope) -> DataFrame:
     """The KPI record as (kpi, value) text rows titled from the key names ('total_tax' -> 'Total Tax')."""
     b = kpi_bundle(scope)
-    pairs = ", ".join(f"'{k}', CAST({k} AS STRING)" for k in KPI_KEYS)
-    long = b.selectExpr(f"stack({len(KPI_KEYS)}, {pairs}) AS (key, value)")
+    text = b.select(*[plain_number(F.col(k)).alias(k) if kind == "double" else F.col(k).cast("string").alias(k) for k, kind in b.dtypes])
+    pairs = ", ".join(f"'{k}', {k}" for k in KPI_KEYS)
+    long = text.selectExpr(f"stack({len(KPI_KEYS)}, {pairs}) AS (key, value)")
     return long.select(F.initcap(F.translate(F.col("key"), "_", " ")).alias("kpi"), "value")
 
 

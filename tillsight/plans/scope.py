@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tillsight.filters import Filters
 from tillsight.functions import labels, timeparts
+from tillsight.functions.money import zero
 from tillsight.sources.tables import PosTables
 
 LINE_COLUMNS = ("id", "order_id", "product_id", "qty", "price_unit", "discount", "price_subtotal", "price_subtotal_incl")
@@ -91,6 +92,8 @@ class Scope:
     def __init__(self, pos: PosTables, filters: Filters):
         self.pos = pos
         self.f = filters
+        # Whether the fact sets are read from tables that hold only the filtered orders.
+        self.written = False
 
     # -- dimensions ----------------------------------------------------
     @cached_property
@@ -173,14 +176,33 @@ class Scope:
             o = o.join(hits.select(F.col("pos_order_id").alias("id")), "id", "left_semi")
         return o
 
+    @cached_property
+    def basis_orders(self) -> DataFrame:
+        """``O`` for sums of the metric basis: with ``order_qty``, the quantity of all lines, where the basis is quantity."""
+        if self.f.basis != "qty":
+            return self.orders
+        sums = self.per_order_lines(F.sum("qty").alias("order_qty"), known_product=False, line_test=False)
+        joined = self.orders.join(sums.withColumnRenamed("order_id", "id"), "id", "left")
+        return joined.withColumn("order_qty", F.coalesce("order_qty", zero()))
+
     def _order_side(self) -> DataFrame:
         return self.orders.select(F.col("id").alias("order_id"), *ORDER_KEYS)
 
     @cached_property
     def all_lines(self) -> DataFrame:
         """Lines of the filtered orders, one per line id, unknown products included."""
-        ln = self.pos.raw("pos_order_line").select(*LINE_COLUMNS)
-        return ln.join(self._order_side(), "order_id").dropDuplicates(["order_id", "id"])
+        return self._lines_where()
+
+    def _lines_where(self, *tests: Column) -> DataFrame:
+        """Lines of the filtered orders that pass ``tests`` on their own columns.
+
+        The tests run before the join, at the scan; re-sent copies of a line are identical, so removing copies
+        afterwards gives the same rows.
+        """
+        ln = self.all_lines if self.written else self.pos.raw("pos_order_line").select(*LINE_COLUMNS)
+        for test in tests:
+            ln = ln.where(test)
+        return ln if self.written else ln.join(self._order_side(), "order_id").dropDuplicates(["order_id", "id"])
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -190,9 +212,12 @@ class Scope:
     @cached_property
     def filtered_lines(self) -> DataFrame:
         """Lines a line-level report counts: ``L`` plus the line's own product/category test."""
-        ln = self.lines
-        if self.f.products:
-            ln = ln.where(F.col("product_id").isin(list(self.f.products)))
+        return self.lines_where()
+
+    def lines_where(self, *tests: Column) -> DataFrame:
+        """``filtered_lines`` that pass ``tests`` on columns of the line table."""
+        own = [F.col("product_id").isin(list(self.f.products))] if self.f.products else []
+        ln = self._lines_where(*own, *tests).join(self.products, "product_id") if own or tests else self.lines
         if self.f.categories:
             ln = ln.where(F.col("category_id").isin(list(self.f.categories)))
         return ln
@@ -226,19 +251,24 @@ class Scope:
         for name in ("all_lines", "payments"):
             getattr(out, name).write.mode("errorifexists").parquet(f"{root}/{name}")
             out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+        out.written = True
         return out
 
     # -- per-order sums -------------------------------------------------------
-    def per_order_payments(self, *aggs: Column) -> DataFrame:
-        """``aggs`` over each order's payments (one per id, known method), keyed ``order_id``.
+    def per_order_payments(self, *aggs: Column, known_method: bool = True) -> DataFrame:
+        """``aggs`` over each order's payments (one per id, of a known method unless told otherwise), keyed ``order_id``.
 
         Payments are repartitioned by order id once; the copy removal and the
         per-order sums then run without another shuffle, and the result joins
         the filtered orders (partitioned by id) without one either.  Orders
         outside the filter drop out at that join.
         """
+        if self.written and known_method:
+            return self.payments.groupBy("order_id").agg(*aggs)
         p = self.pos.raw("pos_payment").select(*PAYMENT_COLUMNS).withColumnRenamed("pos_order_id", "order_id")
-        p = p.repartition("order_id").dropDuplicates(["order_id", "id"]).join(self.methods, "payment_method_id")
+        p = p.repartition("order_id").dropDuplicates(["order_id", "id"])
+        if known_method:
+            p = p.join(self.methods, "payment_method_id")
         return p.groupBy("order_id").agg(*aggs)
 
     def per_order_lines(self, *aggs: Column, known_product: bool = True, line_test: bool = True) -> DataFrame:
@@ -248,6 +278,8 @@ class Scope:
         product/category test count; ``known_product=False, line_test=False``
         takes every line of the order.
         """
+        if self.written:
+            return (self.filtered_lines if line_test else self.all_lines).groupBy("order_id").agg(*aggs)
         ln = self.pos.raw("pos_order_line").select(*LINE_COLUMNS)
         if not line_test:
             pass
