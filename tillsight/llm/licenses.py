@@ -46,14 +46,14 @@ def canonical_lines(text: Column) -> Column:
     return plain
 
 
-def digest(lines: Column) -> Column:
-    """SHA-256 of canonical lines run together."""
-    return F.sha2(F.trim(F.regexp_replace(lines, r"\s+", " ")), 256)
+def in_one_line(lines: Column) -> Column:
+    return F.trim(F.regexp_replace(lines, r"\s+", " "))
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, license) of all known texts."""
-    return spark.createDataFrame(KNOWN_TEXTS, "license string, text string").select(digest(canonical_lines(F.col("text"))).alias("digest"), "license").distinct()
+    """(digest, license, length) of the canonical form of all known texts."""
+    known = spark.createDataFrame(KNOWN_TEXTS, "license string, text string").select("license", in_one_line(canonical_lines(F.col("text"))).alias("text"))
+    return known.select(F.sha2("text", 256).alias("digest"), "license", F.length("text").alias("length")).distinct()
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -65,12 +65,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     doc_id, or have none, share their licences.  Other columns are ignored.
     """
     known = known_digests(docs.sparkSession)
+    lengths = [row.length for row in known.select("length").distinct().collect()]
     lines = docs.select("doc_id", canonical_lines(F.col("text").cast("string")).alias("lines"))
-    worded = F.filter(F.concat(F.split("lines", r"\n *\n\s*"), F.split("lines", r"\n")), lambda part: F.length(part) >= 10)
-    units = lines.select("doc_id", F.explode(F.array_distinct(worded)).alias("part")).select("doc_id", digest(F.col("part")).alias("digest"))
-    whole = lines.select("doc_id", F.when(F.trim(F.translate("lines", "\n", "")) != "", digest(F.col("lines"))).alias("text_digest"))
-    found = units.unionByName(whole.withColumnRenamed("text_digest", "digest")).join(F.broadcast(known), "digest")
-    found = found.groupBy("doc_id").agg(F.array_sort(F.collect_set("license")).alias("licenses"))
-    whole = whole.join(F.broadcast(known.select(F.col("digest").alias("text_digest"), F.col("license").alias("text_license"))), "text_digest", "left")
+
+    # Only parts as long as a known text can equal one; the others need no digest.
+    tight = F.replace(F.replace("lines", F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
+    parts = F.concat(F.split(tight, r"\n\n+"), F.split(tight, r"\n"))
+    parts = F.filter(F.transform(parts, lambda part: F.trim(F.translate(part, "\n", " "))), lambda part: F.length(part).isin(lengths))
+    units = lines.select("doc_id", F.explode(F.array_distinct(parts)).alias("part")).select("doc_id", F.sha2("part", 256).alias("digest"))
+    found = units.join(F.broadcast(known), "digest").groupBy("doc_id").agg(F.collect_set("license").alias("licenses"))
+
+    whole = lines.select("doc_id", in_one_line(F.col("lines")).alias("line")).select("doc_id", F.when(F.col("line") != "", F.sha2("line", 256)).alias("text_digest"))
+    names = known.groupBy(F.col("digest").alias("text_digest")).agg(F.min("license").alias("text_license"))
+    whole = whole.join(F.broadcast(names), "text_digest", "left")
     matched = whole.alias("w").join(found.alias("f"), F.col("w.doc_id").eqNullSafe(F.col("f.doc_id")), "left")
-    return matched.select("w.doc_id", "text_digest", "text_license", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))
+    listed = F.array_union(F.coalesce("licenses", F.array().cast("array<string>")), F.array_compact(F.array("text_license")))
+    return matched.select("w.doc_id", "text_digest", "text_license", F.array_sort(listed).alias("licenses"))
