@@ -1,23 +1,31 @@
 """Live queries: the result after streaming the feed in chunks, with restarts, equals the batch result."""
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Row
 
 from conftest import POS_TABLES, data_dir
 from helpers import same_rows
 from tillsight import resultsql
 from tillsight.catalog import FULL_PERIOD
+from tillsight.sources.schemas import POS_ORDER
 from tillsight.streaming import live
 
 
 def split_feed(src: str, dst: str, parts: int) -> None:
-    """Copy the dimensions and cut orders and payments into ``parts`` chunk files by arrival order."""
+    """Copy the dimensions and cut the facts into ``parts`` chunk files (lines in an order of their own)."""
     for t in POS_TABLES:
         table = pq.read_table(f"{src}/{t}.parquet")
         if t == "pos_order":
             table = table.sort_by([("write_date", "ascending")])
         elif t == "pos_payment":
             table = table.sort_by([("payment_date", "ascending")])
+        elif t == "pos_order_line":
+            table = table.sort_by([("order_id", "descending")])
         else:
             pq.write_table(table, f"{dst}/{t}.parquet")
             continue
@@ -42,11 +50,6 @@ def stage(src_dir: str, feed_dir: str, upto: int, parts: int) -> None:
                 shutil.copy(f"{src_dir}/{name}", f"{feed_dir}/{name}")
 
 
-def batch_sql(duck, folder, sql):
-    body = resultsql.result_sql("stream_daily_sales", FULL_PERIOD) if sql is None else sql
-    return duck(folder).execute(body).fetchall()
-
-
 def run_in_chunks(spark, tmp_path, query, parts=3):
     src = data_dir("sf0.001")
     chunks = tmp_path / "chunks"
@@ -64,35 +67,15 @@ def run_in_chunks(spark, tmp_path, query, parts=3):
     return src, result, again
 
 
-def test_hourly_sales_in_chunks_equals_batch(spark, duck, tmp_path):
-    src, result, again = run_in_chunks(spark, tmp_path, live.stream_hourly_sales)
-    expected = duck(src).execute(resultsql.result_sql("stream_hourly_sales", FULL_PERIOD)).fetchall()
+@pytest.mark.parametrize("name", ["stream_hourly_sales", "stream_payment_mix", "stream_order_upsert", "hourly_sales_cube", "daily_product_cube"])
+def test_feed_in_chunks_equals_batch(spark, duck, tmp_path, name):
+    src, result, again = run_in_chunks(spark, tmp_path, getattr(live, name))
+    expected = duck(src).execute(resultsql.result_sql(name, FULL_PERIOD)).fetchall()
     for got in (result, again):
         ok, diff, a, b = same_rows(got.collect(), expected)
         assert ok, (a, b, diff)
 
 
-def test_payment_mix_in_chunks_equals_batch(spark, duck, tmp_path):
-    src, result, again = run_in_chunks(spark, tmp_path, live.stream_payment_mix)
-    expected = duck(src).execute(resultsql.result_sql("stream_payment_mix", FULL_PERIOD)).fetchall()
-    ok, diff, a, b = same_rows(result.collect(), expected)
-    assert ok, (a, b, diff)
-
-
-def test_order_upsert_in_chunks_equals_latest_versions(spark, duck, tmp_path):
-    src, result, again = run_in_chunks(spark, tmp_path, live.stream_order_upsert)
-    expected = duck(src).execute(resultsql.result_sql("stream_order_upsert", FULL_PERIOD)).fetchall()
-    ok, diff, a, b = same_rows(again.collect(), expected)
-    assert ok, (a, b, diff)
-
-
-def test_daily_cube_in_chunks_equals_batch(spark, duck, tmp_path):
-    src, result, again = run_in_chunks(spark, tmp_path, live.daily_payment_cube)
-    expected = duck(src).execute(resultsql.result_sql("daily_payment_cube", FULL_PERIOD)).fetchall()
-    ok, diff, a, b = same_rows(result.collect(), expected)
-    assert ok, (a, b, diff)
-
-
 def test_chunk_files_cover_the_table(tmp_path):
     src = data_dir("sf0.001")
     split_feed(src, str(tmp_path), 3)
@@ -101,13 +84,26 @@ def test_chunk_files_cover_the_table(tmp_path):
     assert pc.min(pq.read_table(f"{tmp_path}/pos_order-001.parquet")["write_date"]).as_py() is not None
 
 
-def test_compacted_result_table_reads_the_same(spark, duck, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "COMPACT_EVERY", 2)
-    src, result, again = run_in_chunks(spark, tmp_path, live.stream_daily_sales, parts=4)
-    expected = duck(src).execute(resultsql.result_sql("stream_daily_sales", FULL_PERIOD)).fetchall()
-    for got in (result, again):
-        ok, diff, a, b = same_rows(got.collect(), expected)
-        assert ok, (a, b, diff)
+def order(number, day, state="paid", saved=0, branch=1):
+    sold = datetime(2025, 5, day, 9)
+    return {"id": number, "name": f"o{number}", "date_order": sold, "state": state, "company_id": 1, "config_id": branch, "amount_total": Decimal(10), "amount_tax": Decimal(1),
+            "amount_paid": Decimal(10), "write_date": sold + timedelta(hours=saved)}
+
+
+def test_only_dates_that_change_are_written(spark, tmp_path):
+    feed, out = tmp_path / "feed", tmp_path / "out"
+
+    def arrive(name, rows):
+        spark.createDataFrame([Row(**{c: r.get(c) for c in POS_ORDER.fieldNames()}) for r in rows], POS_ORDER).write.parquet(f"{feed}/pos_order-{name}.parquet")
+        found = live.stream_daily_sales(spark, str(feed), out_root=str(out)).collect()
+        written = {d.name: len(list(d.iterdir())) for d in (out / "result").iterdir() if d.is_dir()}
+        return {r.local_date.day: r.order_count for r in found}, {int(k[-2:]): v for k, v in written.items()}
+
+    assert arrive("a", [order(1, 1), order(2, 2), order(3, 3), order(4, 3)]) == ({1: 1, 2: 1, 3: 2}, {1: 1, 2: 1, 3: 1})
+    # A copy sent again, a cancelled order, and one whose sale moves to another day.
+    assert arrive("b", [order(1, 1), order(2, 2, "cancel", 5), order(4, 4, "done", 50)]) == ({1: 1, 3: 1, 4: 1}, {1: 1, 2: 2, 3: 2, 4: 1})
+    # An older version that arrives late.
+    assert arrive("c", [order(2, 2, "paid", 1)]) == ({1: 1, 3: 1, 4: 1}, {1: 1, 2: 2, 3: 2, 4: 1})
 
 
 def test_tables_in_folders_of_files_are_streamed_whole(spark, duck, tmp_path):

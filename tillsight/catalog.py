@@ -357,6 +357,10 @@ def target_totals(spark: SparkSession, folder: str, grouping: str = "branch") ->
     return targets.target_totals(scope(spark, folder, FULL_PERIOD), grouping)
 
 
+def target_progress(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return targets.target_progress(scope(spark, folder, filters))
+
+
 # -- checks and longer views --------------------------------------------------------
 def order_reconciliation(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return checks.order_reconciliation(scope(spark, folder, filters))
@@ -408,6 +412,18 @@ def daily_payment_cube(spark: SparkSession, folder: str, out_root: str | None =
     return live.daily_payment_cube(spark, folder, out_root=out_root)
 
 
+def stream_branch_hourly_sales(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.stream_branch_hourly_sales(spark, folder, out_root=out_root)
+
+
+def hourly_sales_cube(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.hourly_sales_cube(spark, folder, out_root=out_root)
+
+
+def daily_product_cube(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.daily_product_cube(spark, folder, out_root=out_root)
+
+
 # -- composition ------------------------------------------------------------------------
 def kpi_bundle(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return kpis.kpi_bundle(scope(spark, folder, filters))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import dsum, pct, safe_div
+from tillsight.functions.money import dsum, pct, safe_div, zero
 from tillsight.operators import measures as m
 from tillsight.plans.scope import Scope
 
@@ -62,6 +62,36 @@ def target_summary(scope: Scope) -> DataFrame:
     )
 
 
+def target_progress(scope: Scope) -> DataFrame:
+    """Each active target against the sales of its own dates, company, branch, cashier and waiter.
+
+    Orders are first summed per date and staff, so the join with the targets of a company meets days, not orders.
+    """
+    sales = scope.orders.groupBy("company_id", "local_date", "config_id", "user_id", "employee_id").agg(
+        F.sum("amount_total").alias("sales"), F.count(F.lit(1)).alias("orders")
+    )
+    t = scope.pos.raw("pos_sales_target").where("active").alias("t")
+    cond = (F.col("t.company_id") == F.col("s.company_id")) & F.col("s.local_date").between(F.col("t.date_start"), F.col("t.date_end"))
+    for named, column in (("pos_config_id", "config_id"), ("cashier_id", "user_id"), ("waiter_id", "employee_id")):
+        cond &= F.col(f"t.{named}").isNull() | (F.col(f"t.{named}") == F.col(f"s.{column}"))
+    hits = sales.alias("s").join(scope.pos.small(t, "pos_sales_target"), cond).groupBy(F.col("t.id").alias("id"))
+    actual = hits.agg(F.sum("sales").alias("sales"), F.sum("orders").alias("orders"))
+    rows = t.join(actual, "id", "left").withColumns({"sales": F.coalesce("sales", zero()), "orders": F.coalesce("orders", F.lit(0))})
+    average = safe_div(F.col("sales"), F.col("orders"))
+    return rows.select(
+        F.col("id").alias("target_id"),
+        "currency_id",
+        F.col("target_amount").cast("double").alias("target_amount"),
+        F.col("sales").cast("double").alias("actual_sales"),
+        F.col("orders").cast("bigint").alias("actual_orders"),
+        average.alias("actual_avg_order_value"),
+        pct(F.col("sales"), F.col("target_amount")).alias("achievement_percentage"),
+        F.greatest(F.col("target_amount") - F.col("sales"), zero()).cast("double").alias("remaining_target"),
+        pct(F.col("orders"), F.col("target_orders")).alias("orders_target_achievement"),
+        pct(average, F.col("target_avg_order_value")).alias("avg_order_value_target_achievement"),
+    )
+
+
 def target_totals(scope: Scope, grouping: str = "branch") -> DataFrame:
     """Active targets per branch / cashier / waiter / company, plus a grand-total row."""
     col = TARGET_GROUPS.get(grouping, "pos_config_id")

@@ -24,7 +24,7 @@ by sale date this lets the scan skip files and row groups.
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,8 @@ from tillsight.functions import labels, timeparts
 from tillsight.functions.money import zero
 from tillsight.sources.tables import PosTables
 
+#: Up to this length of a period, finding its order ids first costs less than comparing all versions.
+SHORT_PERIOD = timedelta(days=92)
 LINE_COLUMNS = ("id", "order_id", "product_id", "qty", "price_unit", "discount", "price_subtotal", "price_subtotal_incl")
 PAYMENT_COLUMNS = ("id", "pos_order_id", "payment_method_id", "amount")
 # Order columns carried onto lines and payments.
@@ -72,11 +74,12 @@ def order_predicate(f: Filters) -> Column:
     """Row-level part of the filter model on a current order (local columns present)."""
     lo, hi = utc_bounds(f)
     cond = (
-        F.col("state").isin(list(f.states))
-        & (F.col("date_order") >= F.lit(lo))
+        (F.col("date_order") >= F.lit(lo))
         & (F.col("date_order") < F.lit(hi))
         & F.col("local_date").between(F.lit(f.date_from), F.lit(f.date_to))
     )
+    if f.states:
+        cond &= F.col("state").isin(list(f.states))
     if f.companies:
         cond &= F.col("company_id").isin(list(f.companies))
     if f.branches:
@@ -161,7 +164,8 @@ class Scope:
     @cached_property
     def orders(self) -> DataFrame:
         f = self.f
-        o = add_local_columns(self.pos.current_orders(), f.tz).where(order_predicate(f))
+        sold = utc_bounds(f) if f.date_to - f.date_from <= SHORT_PERIOD else None
+        o = add_local_columns(self.pos.current_orders(sold), f.tz).where(order_predicate(f))
         if f.products:
             hits = self.pos.raw("pos_order_line").where(F.col("product_id").isin(list(f.products)))
             o = o.join(hits.select(F.col("order_id").alias("id")), "id", "left_semi")
@@ -176,6 +180,12 @@ class Scope:
             o = o.join(hits.select(F.col("pos_order_id").alias("id")), "id", "left_semi")
         return o
 
+    def on_dates(self, days: list[date]) -> "Scope":
+        """The same scope limited to orders of the local dates ``days``."""
+        out = Scope(self.pos, self.f)
+        out.__dict__["orders"] = self.orders.where(F.col("local_date").isin(days))
+        return out
+
     @cached_property
     def basis_orders(self) -> DataFrame:
         """``O`` for sums of the metric basis: with ``order_qty``, the quantity of all lines, where the basis is quantity."""

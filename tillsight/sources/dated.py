@@ -1,0 +1,60 @@
+"""A table kept by date whose dates can be replaced without deleting anything.
+
+Rows lie in ``local_date=<date>/version=<n>`` folders.  Replacing a date writes its whole new content under the
+next version number, and readers take each date's highest version.  A write that broke off is superseded by its
+repetition.  Folders of older versions are never read again; whoever runs the table may remove them at any time.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class DatedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        """``schema``: the columns of the rows; ``local_date`` may be among them."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.columns = schema.fieldNames()
+        stored = StructType([field for field in schema if field.name != "local_date"])
+        # A date left without rows still has one row that is not ``present``.
+        self.stored = stored.add("present", "boolean").add("local_date", "date").add("version", "integer")
+        spark.createDataFrame([], self.stored).write.mode("ignore").partitionBy("local_date", "version").parquet(self.root)
+
+    def _versions(self) -> tuple[DataFrame, dict[date, int]]:
+        files = self.spark.read.schema(self.stored).parquet(self.root)
+        # One small row per date of trading.
+        return files, dict(files.groupBy("local_date").agg(F.max("version")).collect())
+
+    def _newest(self, files: DataFrame, versions: dict[date, int]) -> DataFrame:
+        folders = [f"{day}/{version}" for day, version in versions.items()]
+        rows = files.where(F.concat_ws("/", "local_date", "version").isin(folders)) if folders else files.where(F.lit(False))
+        return rows.where("present").select("local_date", *[c for c in self.columns if c != "local_date"])
+
+    def read(self, days: list[date] | None = None) -> DataFrame:
+        """The present rows, of all dates or of ``days`` only."""
+        files, versions = self._versions()
+        return self._newest(files, versions if days is None else {day: versions[day] for day in days if day in versions}).select(*self.columns)
+
+    def replace(self, rows: DataFrame, days: list[date]) -> list[date]:
+        """Make ``rows`` the whole content of ``days``; only dates whose rows differ are written, and returned."""
+        files, versions = self._versions()
+        old = self._newest(files, {day: versions[day] for day in days if day in versions})
+        new = rows.select(*old.columns).persist()
+        try:
+            differing = new.subtract(old).union(old.subtract(new)).select("local_date").distinct()
+            changed = [row.local_date for row in differing.collect()]
+            if changed:
+                marks = self.spark.createDataFrame([(day, False) for day in changed], "local_date date, present boolean")
+                content = new.where(F.col("local_date").isin(changed)).withColumn("present", F.lit(True))
+                content = content.unionByName(marks, allowMissingColumns=True).withColumn("version", F.lit(max(versions.values(), default=0) + 1))
+                # Ranges over the first columns too, so that a busy date is split among tasks.
+                content = content.repartitionByRange(*old.columns[:4])
+                content.write.mode("append").partitionBy("local_date", "version").parquet(self.root)
+        finally:
+            new.unpersist()
+        return changed

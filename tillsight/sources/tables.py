@@ -11,13 +11,14 @@
   broadcast.
 
 Tables are located by a folder holding ``<name>.parquet`` datasets, or by an
-explicit ``{table: path}`` mapping (for example a materialized current-orders
-table written by the ingest job).
+explicit ``{table: path}`` mapping; ``orders`` hands in the current-orders table
+that the load job keeps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,18 +40,19 @@ class PosTables:
         spark: SparkSession,
         paths: Mapping[str, str],
         *,
-        current_orders_path: str | None = None,
+        orders: DataFrame | None = None,
         broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     ):
         self.spark = spark
         self.paths = dict(paths)
-        self.current_orders_path = current_orders_path
+        self.loaded_orders = orders
         self.broadcast_max_rows = broadcast_max_rows
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "PosTables":
+    def from_folder(cls, spark: SparkSession, folder: str, *, orders: DataFrame | None = None, **elsewhere: str) -> "PosTables":
+        """Tables below ``folder``; ``elsewhere`` names other paths, ``orders`` an already loaded current-orders table."""
         folder = folder.rstrip("/")
-        return cls(spark, {name: f"{folder}/{name}.parquet" for name in SCHEMAS}, **kw)
+        return cls(spark, {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | elsewhere, orders=orders)
 
     # -- raw reads -----------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -77,17 +79,22 @@ class PosTables:
         return self.small(self.raw(name), name)
 
     # -- facts -----------------------------------------------------------
-    def current_orders(self) -> DataFrame:
-        """Latest saved version of every order (all states, all dates).
+    def current_orders(self, sold: tuple[datetime, datetime] | None = None) -> DataFrame:
+        """Latest saved version of every order (all states), or of those with a version sold in the period ``sold``.
 
         Versions of one order share an id; the one with the greatest
         write_date wins and re-sent copies are identical, so any of them may be
         kept.  ``row_number() = 1`` lets Spark keep only each partition's best
-        row per id before the shuffle.
+        row per id before the shuffle.  With a period, only the orders it
+        concerns are shuffled: their ids come from a scan that the period prunes.
         """
-        if self.current_orders_path:
-            return self.spark.read.schema(SCHEMAS["pos_order"]).parquet(self.current_orders_path)
-        return latest_versions(self.raw("pos_order"))
+        if self.loaded_orders is not None:
+            return self.loaded_orders
+        versions = self.raw("pos_order")
+        if sold:
+            ids = versions.where((F.col("date_order") >= F.lit(sold[0])) & (F.col("date_order") < F.lit(sold[1]))).select("id")
+            versions = versions.join(ids, "id", "left_semi")
+        return latest_versions(versions)
 
 
 def latest_versions(orders: DataFrame, key: str = "id", version: str = "write_date") -> DataFrame:
