@@ -161,27 +161,33 @@ def heatmap_intensity(scope: Scope, base: float = 0.15) -> DataFrame:
     )
 
 
-def dine_takeaway(scope: Scope) -> DataFrame:
-    """Dine-in vs takeaway sales.
+def takeaway_test(scope: Scope) -> tuple[Column, str] | None:
+    """Whether an order was taken away, and what tells so; ``None`` when the order table can't tell.
 
-    The ``takeaway`` flag decides when the order table has it (null counts on
-    neither side); without it a missing table means takeaway; without both
-    the split is reported as unavailable.
+    The ``takeaway`` flag decides when the table has it (null counts on neither
+    side); without it a missing table number means takeaway.
     """
+    if scope.pos.has_column("pos_order", "takeaway"):
+        return F.col("takeaway"), "takeaway"
+    if scope.pos.has_column("pos_order", "table_id"):
+        return F.col("table_id").isNull(), "table_id_inference"
+    return None
+
+
+def dine_takeaway(scope: Scope) -> DataFrame:
+    """Dine-in vs takeaway sales, or zeros marked unavailable when orders don't tell them apart."""
     basis = m.order_basis(scope.f.basis)
     o = scope.basis_orders
-    if scope.pos.has_column("pos_order", "takeaway"):
-        take, dine, source = F.col("takeaway"), ~F.col("takeaway"), "takeaway"
-    elif scope.pos.has_column("pos_order", "table_id"):
-        take, dine, source = F.col("table_id").isNull(), F.col("table_id").isNotNull(), "table_id_inference"
-    else:
+    test = takeaway_test(scope)
+    if test is None:
         return o.sparkSession.createDataFrame(
             [(0.0, 0.0, 0, False, "unavailable")],
             "takeaway_sales double, dine_in_sales double, order_count bigint, available boolean, source string",
         )
+    takeaway, source = test
     return o.agg(
-        dsum(F.when(take, basis).otherwise(zero())).alias("takeaway_sales"),
-        dsum(F.when(dine, basis).otherwise(zero())).alias("dine_in_sales"),
+        dsum(F.when(takeaway, basis).otherwise(zero())).alias("takeaway_sales"),
+        dsum(F.when(~takeaway, basis).otherwise(zero())).alias("dine_in_sales"),
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
     ).select("*", F.lit(True).alias("available"), F.lit(source).alias("source"))
 
@@ -201,8 +207,16 @@ def refund_discount_summary(scope: Scope) -> DataFrame:
     )
 
 
-def branch_lead_summary(scope: Scope) -> DataFrame:
+def lead_sentence(branch: Column, sales: Column, branches: Column) -> Column:
     """'<branch> leads with <sales> sales across <k> branch(es)'."""
+    # Two decimals, one trailing zero dropped: 1234.50 -> 1234.5, 1200.00 -> 1200.0.
+    amount = F.regexp_replace(F.round(sales, 2).cast("decimal(38,2)").cast("string"), "0$", "")
+    text = F.format_string("%s leads with %s sales across %d branch(es)", branch, amount, branches)
+    return F.when(branches == 0, F.lit("No branch sales in selected period")).otherwise(text)
+
+
+def branch_lead_summary(scope: Scope) -> DataFrame:
+    """One sentence on the branch with the highest sales."""
     per_branch = (
         scope.orders.join(scope.branches, "config_id")
         .groupBy("config_id", "branch_name")
@@ -212,13 +226,7 @@ def branch_lead_summary(scope: Scope) -> DataFrame:
         F.max_by(F.struct("branch_name", "total_sales"), F.struct(F.col("total_sales"), -F.col("config_id"))).alias("top"),
         F.count(F.lit(1)).alias("k"),
     )
-    # Two decimals, one trailing zero dropped: 1234.50 -> 1234.5, 1200.00 -> 1200.0.
-    amount = F.regexp_replace(F.round(F.col("top.total_sales"), 2).cast("decimal(38,2)").cast("string"), "0$", "")
-    return top.select(
-        F.when(F.col("k") == 0, F.lit("No branch sales in selected period"))
-        .otherwise(F.format_string("%s leads with %s sales across %d branch(es)", F.col("top.branch_name"), amount, F.col("k")))
-        .alias("summary")
-    )
+    return top.select(lead_sentence(F.col("top.branch_name"), F.col("top.total_sales"), F.col("k")).alias("summary"))
 
 
 def sales_trend_chart_points(scope: Scope, grouping: str | None = None, width: float = 300.0) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import plain_number
-from tillsight.operators import orders, people, products
-from tillsight.operators.measures import with_parts
+from tillsight.functions import timeparts
+from tillsight.functions.labels import NO_CASHIER, NO_CATEGORY, NO_WAITER, category_label
+from tillsight.functions.money import neg_abs, plain_number, safe_div, zero
+from tillsight.operators import orders
+from tillsight.operators.measures import line_basis, line_discount, order_basis, with_parts
 from tillsight.plans.scope import Scope
 
 # KPI keys in card order; the long form titles them from these names.
@@ -42,41 +44,103 @@ KPI_KEYS = (
 )
 
 
-def _first(df: DataFrame, column: str, alias: str, fallback: str) -> DataFrame:
-    """One row holding ``column`` of the first row of ``df`` (``fallback`` when empty)."""
-    return df.agg(F.coalesce(F.first(column), F.lit(fallback)).alias(alias))
+#: Staff whose mean sales the rate cards show.
+RATED_STAFF = 50
+
+
+def _grouped_once(rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
+    """``sums`` per value of each key on its own, in one pass over ``rows``; ``kind`` names a row's key."""
+    kind = F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]).alias("kind")
+    return rows.groupingSets([[F.col(k)] for k in keys], *keys).agg(kind, *sums)
+
+
+def _best(kind: str, value: Column, *order: Column) -> Column:
+    """``value`` of the row of this kind that is greatest by ``order``; of equals, the smallest key, a missing one before all."""
+    place = F.struct(*order, F.col(kind).isNull(), -F.col(kind))
+    return F.max_by(value, F.when(F.col("kind") == kind, place))
+
+
+def _over(kind: str, value: str) -> Column:
+    """Exact sum of ``value`` over the rows of one kind."""
+    return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(value))), zero())
+
+
+def _mean_of_leaders(kind: str, value: str) -> Column:
+    return F.coalesce(F.avg(F.when((F.col("kind") == kind) & (F.col("place") <= RATED_STAFF), F.col(value).cast("double"))), F.lit(0.0))
+
+
+def order_figures(scope: Scope) -> DataFrame:
+    """One row with the KPI values that come from orders, summed once by branch, cashier, weekday and hour."""
+    total, basis = F.col("amount_total"), order_basis(scope.f.basis)
+    takeaway = (orders.takeaway_test(scope) or (F.lit(None).cast("boolean"), ""))[0]
+    o = scope.basis_orders.withColumns({"hour": F.hour("local_ts"), "weekday": timeparts.iso_weekday(F.col("local_date"))})
+    g = _grouped_once(
+        o, ["config_id", "user_id", "weekday", "hour"],
+        F.count(F.lit(1)).alias("orders"), F.sum(basis).alias("sales"), F.sum(total).alias("net"), F.sum("amount_tax").alias("tax"),
+        F.sum("amount_paid").alias("paid"), F.sum(neg_abs(total)).alias("refunds"),
+        F.sum(F.when(total >= 0, total).otherwise(zero())).alias("gross"),
+        F.sum(F.when(takeaway, basis)).alias("takeaway"), F.sum(F.when(~takeaway, basis)).alias("dine_in"),
+    )
+    g = g.join(scope.branches, "config_id", "left").join(scope.cashiers, "user_id", "left")
+    # One row per branch, cashier, weekday and hour is left here.
+    leaders = Window.partitionBy("kind").orderBy(F.desc("sales"), F.desc("paid"), F.asc_nulls_first("user_id"))
+    g = g.withColumn("place", F.row_number().over(leaders))
+    known = F.col("branch_name").isNotNull()
+    days = F.array(*[F.lit(day) for day in orders.WEEKDAYS])
+    return g.agg(
+        _over("hour", "orders").cast("bigint").alias("total_orders"),
+        *[_over("hour", c).cast("double").alias(name) for c, name in (
+            ("sales", "order_sales"), ("net", "net_sales"), ("refunds", "total_refunds"), ("tax", "total_tax"),
+            ("dine_in", "dine_in_sales"), ("takeaway", "takeaway_sales"),
+        )],
+        (_over("hour", "net").cast("double") / 24.0).alias("sales_per_hour"),
+        F.coalesce(_best("hour", timeparts.hour_label(F.col("hour")), F.col("sales"), F.col("orders")), F.lit("No data")).alias("peak_sales_hour"),
+        F.coalesce(_best("weekday", F.element_at(days, F.col("weekday")), F.col("sales"), F.col("orders")), F.lit("No data")).alias("peak_sales_day"),
+        F.coalesce(_best("user_id", F.coalesce("cashier_name", F.lit(NO_CASHIER)), F.col("sales"), F.col("paid")), F.lit("No cashier")).alias("top_cashier"),
+        _mean_of_leaders("user_id", "paid").alias("sales_per_cashier"),
+        orders.lead_sentence(
+            _best("config_id", F.col("branch_name"), known, F.col("gross")), _best("config_id", F.col("gross"), known, F.col("gross")),
+            F.count_if((F.col("kind") == "config_id") & known),
+        ).alias("branch_sales_comparison_summary"),
+    )
+
+
+def line_figures(scope: Scope) -> DataFrame:
+    """One row with the KPI values that come from order lines, summed once by product, category and waiter."""
+    g = _grouped_once(
+        scope.filtered_lines, ["product_id", "category_id", "employee_id"],
+        F.sum("qty").alias("quantity"), F.sum(line_basis(scope.f.basis)).alias("sales"), F.sum(line_discount()).alias("discounts"),
+    )
+    categories = scope.pos.raw("product_category").select(F.col("id").alias("category_id"), category_label(F.col("complete_name"), F.col("name")).alias("category"))
+    g = g.join(scope.products.select("product_id", "product_label"), "product_id", "left")
+    g = g.join(scope.pos.small(categories, "product_category"), "category_id", "left").join(scope.waiters, "employee_id", "left")
+    # Only waiters are ranked together; every product and category is a partition of its own.
+    leaders = Window.partitionBy("kind", "product_id", "category_id").orderBy(F.desc("sales"), F.asc_nulls_first("employee_id"))
+    g = g.withColumn("place", F.row_number().over(leaders))
+    return g.agg(
+        _over("product_id", "quantity").cast("double").alias("total_quantity_sold"),
+        _over("product_id", "discounts").cast("double").alias("total_discounts"),
+        F.coalesce(_best("product_id", F.col("product_label"), F.col("sales"), F.col("quantity")), F.lit("No sales")).alias("best_selling_product"),
+        F.coalesce(_best("category_id", F.coalesce("category", F.lit(NO_CATEGORY)), F.col("sales"), F.col("quantity")), F.lit("No sales")).alias("best_selling_category"),
+        F.coalesce(_best("employee_id", F.coalesce("waiter_name", F.lit(NO_WAITER)), F.col("sales")), F.lit("No waiter")).alias("top_waiter"),
+        _mean_of_leaders("employee_id", "sales").alias("sales_per_waiter"),
+    )
 
 
 def kpi_bundle(scope: Scope) -> DataFrame:
-    """All 27 dashboard KPI values as one row (each part is a one-row aggregate)."""
-    totals = orders.kpi_order_totals(scope)
-    parts = [
-        totals.select(
-            F.lit(scope.f.basis_label).alias("basis_label"),
-            F.lit(scope.f.basis_metric_name).alias("basis_metric_name"),
-            F.col("total_sales").alias("basis_metric"),
-            "total_sales",
-            "net_sales",
-            "total_orders",
-            "average_order_value",
-            "total_refunds",
-            "total_tax",
-        ),
-        orders.kpi_line_totals(scope),
-        orders.kpi_payment_split(scope),
-        _first(products.top_products(scope, 1), "product_name", "best_selling_product", "No sales"),
-        _first(products.top_categories(scope, 1), "category_name", "best_selling_category", "No sales"),
-        _first(people.waiter_performance(scope, 1), "waiter_name", "top_waiter", "No waiter"),
-        _first(people.cashier_ranking(scope, 1), "cashier_name", "top_cashier", "No cashier"),
-        _first(orders.peak_hours(scope, 1), "label", "peak_sales_hour", "No data"),
-        _first(orders.peak_days(scope, 1), "label", "peak_sales_day", "No data"),
-        orders.dine_takeaway(scope).select(
-            F.col("available").alias("dine_takeaway_available"), "dine_in_sales", "takeaway_sales"
-        ),
-        orders.branch_lead_summary(scope).select(F.col("summary").alias("branch_sales_comparison_summary")),
-        people.kpi_rates(scope),
-    ]
-    return with_parts(*parts).select(*KPI_KEYS)
+    """All 27 dashboard KPI values as one row, from one pass each over orders, lines and payments."""
+    row = with_parts(order_figures(scope), line_figures(scope), orders.kpi_payment_split(scope))
+    sales = F.col("total_quantity_sold" if scope.f.basis == "qty" else "order_sales")
+    return row.withColumns(
+        {
+            "basis_label": F.lit(scope.f.basis_label),
+            "basis_metric_name": F.lit(scope.f.basis_metric_name),
+            "basis_metric": sales,
+            "total_sales": sales,
+            "average_order_value": safe_div(sales, F.col("total_orders")),
+            "dine_takeaway_available": F.lit(orders.takeaway_test(scope) is not None),
+        }
+    ).select(*KPI_KEYS)
 
 
 def kpi_long(scope: Scope) -> DataFrame:
