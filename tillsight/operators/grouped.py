@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import zero, dsum, safe_div
 from tillsight.operators import measures as m
 from tillsight.operators.groupings import GROUPINGS, group_rows
+from tillsight.operators.payments import grouped_payment_method
 from tillsight.plans.scope import Scope
 
 GROUPED_COLUMNS = (
@@ -29,10 +30,12 @@ def grouped_report(scope: Scope, grouping: str | None = None, limit: int = 500)
     """Sales, net sales, orders, quantity, tax, refunds, discounts and average order per group.
 
     ``tax`` is the mean of the order tax over the group's lines (each line
-    carries its whole order's tax), not an allocation.  Unknown groupings
-    read as ``day``.
+    carries its whole order's tax), not an allocation.  ``payment_method``
+    groups payments instead of lines.  Unknown groupings read as ``day``.
     """
     kind = grouping or scope.f.grouping
+    if kind == "payment_method":
+        return grouped_payment_method(scope)
     if kind not in GROUPINGS:
         kind = "day"
     basis = m.line_basis(scope.f.basis)

@@ -15,11 +15,13 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.filters import DEFAULT_TZ, Filters
 from tillsight.operators import branches, breakdowns, closing, grouped, orders, payments, people, products, targets, tax
 from tillsight.plans.kpis import kpi_bundle
 from tillsight.plans.scope import Scope
@@ -31,6 +33,9 @@ CONCURRENT_SECTIONS = 4
 
 @dataclass(frozen=True)
 class Settings:
+    date_range: str = "today"
+    branch: int = 0
+    timezone: str = DEFAULT_TZ
     refresh_seconds: int = 60
     enable_waiter_analytics: bool = True
     enable_cashier_analytics: bool = True
@@ -46,6 +51,10 @@ class Settings:
         """Structured Streaming trigger for live queries refreshed at this interval."""
         return {"processingTime": f"{self.refresh_interval} seconds"}
 
+    def opening_filters(self, today: date | None = None) -> Filters:
+        """What the dashboard shows before anyone chooses: the default period, branch and zone."""
+        return Filters.build(date_range=self.date_range, pos_config_id=self.branch, timezone=self.timezone, today=today)
+
     @classmethod
     def from_params(cls, params: dict[str, str]) -> "Settings":
         """Typed settings from stored key/value text; missing keys keep their defaults."""
@@ -55,6 +64,9 @@ class Settings:
             return default if v is None else str(v) == "True"
 
         return cls(
+            date_range=params.get("default_date_range") or "today",
+            branch=int(params.get("default_pos_config_id") or 0),
+            timezone=params.get("default_report_timezone") or DEFAULT_TZ,
             refresh_seconds=int(params.get("auto_refresh_interval") or 60),
             enable_waiter_analytics=flag("enable_waiter_analytics", True),
             enable_cashier_analytics=flag("enable_cashier_analytics", True),
@@ -64,7 +76,7 @@ class Settings:
 
 def dashboard_sections(scope: Scope, settings: Settings = Settings()) -> dict[str, DataFrame]:
     s = {
-        "kpis": kpi_bundle(scope),
+        "kpis": kpi_bundle(scope, waiters=settings.enable_waiter_analytics, cashiers=settings.enable_cashier_analytics),
         "sales_trend": orders.sales_trend(scope),
         "top_products": products.top_products(scope),
         "top_categories": products.top_categories(scope),

@@ -127,8 +127,11 @@ def line_figures(scope: Scope) -> DataFrame:
     )
 
 
-def kpi_bundle(scope: Scope) -> DataFrame:
-    """All 27 dashboard KPI values as one row, from one pass each over orders, lines and payments."""
+def kpi_bundle(scope: Scope, *, waiters: bool = True, cashiers: bool = True) -> DataFrame:
+    """All 27 dashboard KPI values as one row, from one pass each over orders, lines and payments.
+
+    Without ``waiters`` or ``cashiers`` their values read as if there were none.
+    """
     row = with_parts(order_figures(scope), line_figures(scope), orders.kpi_payment_split(scope))
     sales = F.col("total_quantity_sold" if scope.f.basis == "qty" else "order_sales")
     return row.withColumns(
@@ -139,6 +142,8 @@ def kpi_bundle(scope: Scope) -> DataFrame:
             "total_sales": sales,
             "average_order_value": safe_div(sales, F.col("total_orders")),
             "dine_takeaway_available": F.lit(orders.takeaway_test(scope) is not None),
+            **({} if waiters else {"top_waiter": F.lit("No waiter"), "sales_per_waiter": F.lit(0.0)}),
+            **({} if cashiers else {"top_cashier": F.lit("No cashier"), "sales_per_cashier": F.lit(0.0)}),
         }
     ).select(*KPI_KEYS)
 

@@ -25,13 +25,9 @@ from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import SCHEMAS
 
-# Largest dimension (rows) that is broadcast to every task.  2M narrow rows
-# stay well below a hundred megabytes per executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-# Row counts of dimension tables, per Spark application and path: one count
-# job per table per application instead of one per report.
-_ROW_COUNTS: dict[tuple[str, str], int] = {}
+# Largest dimension (rows) that is broadcast to every task: a hundred megabytes at 500 bytes a row, far more
+# than the ids and labels of one row take.
+BROADCAST_MAX_ROWS = 200_000
 
 
 class PosTables:
@@ -47,6 +43,7 @@ class PosTables:
         self.paths = dict(paths)
         self.loaded_orders = orders
         self.broadcast_max_rows = broadcast_max_rows
+        self._row_counts: dict[str, int] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, *, orders: DataFrame | None = None, **elsewhere: str) -> "PosTables":
@@ -64,10 +61,9 @@ class PosTables:
 
     # -- dimensions ----------------------------------------------------
     def row_count(self, name: str) -> int:
-        key = (self.spark.sparkContext.applicationId, self.paths[name])
-        if key not in _ROW_COUNTS:
-            _ROW_COUNTS[key] = self.raw(name).count()
-        return _ROW_COUNTS[key]
+        if name not in self._row_counts:
+            self._row_counts[name] = self.raw(name).count()
+        return self._row_counts[name]
 
     def small(self, df: DataFrame, name: str) -> DataFrame:
         """Broadcast ``df`` (derived from table ``name``) only when the table is proven small."""
