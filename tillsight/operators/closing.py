@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.labels import NO_BRANCH, NO_CASHIER, NO_SESSION, NO_WAITER
 from tillsight.functions.money import zero, dsum, neg_abs, safe_div
 from tillsight.operators import measures as m
+from tillsight.operators.payments import order_payment_names
 from tillsight.plans.scope import Scope
+from tillsight.workspace import work_dir
 
 KEY = ("business_date", "branch_name", "session_name", "cashier_name")
 
@@ -149,24 +151,19 @@ def closing_payment_rows(scope: Scope) -> DataFrame:
 def raw_orders(scope: Scope, limit: int = 5000) -> DataFrame:
     """The latest ``limit`` orders with every label and their payment method names.
 
-    The cut is taken first; labels and payment names are then looked up for
-    at most ``limit`` orders (the kept ids are a bounded broadcast).
+    The cut is taken first and checkpointed, so the orders are read once; labels
+    and payments are then looked up for at most ``limit`` orders.
     """
-    top = scope.orders.orderBy(F.desc("date_order"), F.desc("id")).limit(limit)
-    top = scope.with_order_labels(top, branch=True, session=True, cashier=True, waiter=True)
+    work_dir(scope.pos.spark)
+    top = scope.orders.orderBy(F.desc("date_order"), F.desc("id")).limit(limit).checkpoint()
+    names = order_payment_names(scope.with_orders(top))
     # Customers grow with the business: shrink them to the kept orders' customers first.
     partners = (
         scope.pos.raw("res_partner")
         .select(F.col("id").alias("partner_id"), F.col("name").alias("customer_name"))
         .join(F.broadcast(top.select("partner_id").where(F.col("partner_id").isNotNull())), "partner_id", "left_semi")
     )
-    top = top.join(partners, "partner_id", "left")
-    kept = F.broadcast(top.select(F.col("id").alias("order_id")))
-    names = (
-        scope.payments.join(kept, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.array_join(F.array_sort(F.collect_list("payment_method_name")), ", ").alias("payment_methods"))
-    )
+    top = scope.with_order_labels(top, branch=True, session=True, cashier=True, waiter=True).join(partners, "partner_id", "left")
     top = top.join(names, top.id == names.order_id, "left")
     empty = F.lit("")
     return top.select(

@@ -180,10 +180,10 @@ class Scope:
             o = o.join(hits.select(F.col("pos_order_id").alias("id")), "id", "left_semi")
         return o
 
-    def on_dates(self, days: list[date]) -> "Scope":
-        """The same scope limited to orders of the local dates ``days``."""
+    def with_orders(self, orders: DataFrame) -> "Scope":
+        """The same scope limited to ``orders``, some rows of its own orders."""
         out = Scope(self.pos, self.f)
-        out.__dict__["orders"] = self.orders.where(F.col("local_date").isin(days))
+        out.__dict__["orders"] = orders
         return out
 
     @cached_property
@@ -255,7 +255,7 @@ class Scope:
         out = Scope(self.pos, self.f)
         spark = self.pos.spark
         root = folder.rstrip("/")
-        self.orders.write.mode("errorifexists").parquet(f"{root}/orders")
+        self.orders.drop("note", "write_date").write.mode("errorifexists").parquet(f"{root}/orders")
         out.__dict__["orders"] = spark.read.parquet(f"{root}/orders")
         # Lines and payments join the written orders, not the whole latest-version plan again.
         for name in ("all_lines", "payments"):

@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for streaming checkpoints and results: the cluster's ``spark.checkpoint.dir``.
+    """Shared folder for checkpoints and written results: the cluster's ``spark.checkpoint.dir``.
+
+    DataFrames can be checkpointed after this call.
 
     Only a local session without that setting gets a private folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="tillsight-")
