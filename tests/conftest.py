@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -8,14 +7,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-POS_TABLES = (
-    "pos_order", "pos_order_line", "pos_payment", "pos_session", "res_partner", "pos_config",
-    "pos_payment_method", "product_product", "product_category", "res_users", "hr_employee", "pos_sales_target",
-)
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from helpers import POS_TABLES
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,18 @@
+"""What tests of the reports share: the tables, their folders, and comparable result rows."""
+
+import os
+
 from pyspark.sql import Row
 
+POS_TABLES = (
+    "pos_order", "pos_order_line", "pos_payment", "pos_session", "res_partner", "pos_config",
+    "pos_payment_method", "product_product", "product_category", "res_users", "hr_employee", "pos_sales_target",
+)
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 def norm(v):
     """Comparable form of a result value: nested rows/lists as tuples, doubles to 9 significant digits."""

@@ -7,7 +7,7 @@ versions once (by order id), lines and payments once each (by order id), and its
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from tillsight import catalog
 
 BUDGET = {

@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
-from helpers import same_rows
+from helpers import data_dir, same_rows
 from tillsight import catalog, resultsql
 
 NAMES = resultsql.available()

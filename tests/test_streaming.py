@@ -8,8 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
-from conftest import POS_TABLES, data_dir
-from helpers import same_rows
+from helpers import POS_TABLES, data_dir, same_rows
 from tillsight import resultsql
 from tillsight.catalog import FULL_PERIOD
 from tillsight.sources.schemas import POS_ORDER
