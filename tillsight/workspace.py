@@ -34,8 +34,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on Python workers (once per application).
 
-    Steps that run Python on executors (the live aggregates' stateful step)
-    refer to functions of this package; the package is zipped into the work
+    Steps that run Python on executors refer to functions of this package; the package is zipped into the work
     folder and added with ``addPyFile``, as job code is shipped to a cluster.
     """
     app = spark.sparkContext.applicationId
