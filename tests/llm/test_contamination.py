@@ -50,3 +50,11 @@ def test_planted_passages_are_found_and_clean_documents_left(spark, documents, m
     assert {(r.doc_id, r.item_id) for r in find_contamination(documents(rows), benchmark).collect()} == leaks
     assert find_contamination(documents([]), benchmark).count() == 0
     assert find_contamination(documents(rows), benchmark.limit(0)).count() == 0
+
+
+def test_edited_passage_is_found_however_many_documents_hold_it(spark, documents):
+    item = [f"w{k}" for k in range(40)]
+    edited = ["edited" if k % 6 == 2 else word for k, word in enumerate(item)]
+    rows = [(0, " ".join(item))] + [(doc, f"prose{doc} " + " ".join(edited)) for doc in range(1, 31)]
+    found = {r.doc_id: r.score for r in find_contamination(documents(rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()}
+    assert found == {0: 1.0} | dict.fromkeys(range(1, 31), 0.65)

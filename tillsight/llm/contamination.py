@@ -1,8 +1,8 @@
 """Documents that hold passages of a benchmark, also edited ones.
 
-Every document is searched for the benchmark's n-grams; around a hit the passage is cut out.  How many
-documents hold each n-gram then tells rare seeds from common phrases.  Passages with a rare seed are joined to
-their items and scored by Smith-Waterman alignment of the words.
+Every document is searched for the benchmark's n-grams; around a hit the passage is cut out.  Passages that hold
+enough of their item's words to reach the least score, in whatever order, are joined to their items and scored by
+Smith-Waterman alignment of the words.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from tillsight.workspace import ship_package
 
 #: Benchmark items searched for in one pass over the documents; a larger benchmark takes several passes.
 ITEMS_IN_PASS = 20_000
-#: An n-gram is common if this many times more documents hold it than hold the item's median n-gram.
-COMMON = 10
 _NO_LETTER = bytes(byte if chr(byte).isalnum() or byte > 127 else 32 for byte in range(256))
 
 
@@ -54,8 +52,15 @@ def seed_index(items: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.concat(rows).drop_duplicates(["gram", "item_id"]).sort_values("gram", ignore_index=True) if rows else pd.DataFrame(columns=columns)
 
 
-def _passages(docs: DataFrame, index: pd.DataFrame, size: int) -> DataFrame:
+def _passages(docs: DataFrame, items: pd.DataFrame, index: pd.DataFrame, size: int, least_score: float) -> DataFrame:
     seeds, item, place, length = (index[c].to_numpy() for c in ("gram", "item_id", "place", "length"))
+    flat, ends = word_hashes(items["text"])
+    item_words = {key: flat[start:end] for key, start, end in zip(items["item_id"], ends, ends[1:], strict=False)}
+
+    def can_reach(key: int, passage: np.ndarray) -> bool:
+        # An alignment scores at most one for every word of the item that the passage holds.
+        wanted = item_words[key]
+        return np.isin(wanted, passage).sum() / len(wanted) >= least_score
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -74,18 +79,19 @@ def _passages(docs: DataFrame, index: pd.DataFrame, size: int) -> DataFrame:
                 seed = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
                 at, row = np.repeat(at, many), np.repeat(row, many)
                 slack = length[seed] // 4 + 2
-                hits = pd.DataFrame({"row": row, "item_id": item[seed], "gram": seeds[seed].view(np.int64)})
+                hits = pd.DataFrame({"row": row, "item_id": item[seed]})
                 hits["start"] = np.maximum(at - place[seed] - slack, offsets[row])
                 hits["end"] = np.minimum(at - place[seed] + length[seed] + slack, offsets[row + 1])
                 hits = hits.sort_values(["row", "item_id", "start"], ignore_index=True)
                 reach = hits.groupby(["row", "item_id"])["end"].cummax()
                 new = (hits["start"] > reach.shift(fill_value=-1)) | hits["row"].ne(hits["row"].shift()) | hits["item_id"].ne(hits["item_id"].shift())
-                joined = hits.groupby(new.cumsum()).agg(row=("row", "first"), item_id=("item_id", "first"), start=("start", "min"), end=("end", "max"), seeds=("gram", lambda g: list(set(g))))
+                joined = hits.groupby(new.cumsum()).agg(row=("row", "first"), item_id=("item_id", "first"), start=("start", "min"), end=("end", "max"))
+                joined = joined[[can_reach(key, words[a:b]) for key, a, b in zip(joined["item_id"], joined["start"], joined["end"], strict=True)]]
                 start_word = joined["start"].to_numpy() - offsets[joined["row"]]
                 passages = [words[a:b].tobytes() for a, b in zip(joined["start"], joined["end"], strict=True)]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[joined["row"]], "item_id": joined["item_id"].to_numpy(), "start_word": start_word, "passage": passages, "seeds": joined["seeds"].tolist()})
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[joined["row"]], "item_id": joined["item_id"].to_numpy(), "start_word": start_word, "passage": passages})
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, start_word long, passage binary, seeds array<long>")
+    return docs.select("doc_id", F.col("text").cast("string")).mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, start_word long, passage binary")
 
 
 def alignment(item: np.ndarray, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +135,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     """One row per document and benchmark item found in it: doc_id, item_id, score, end_word.
 
     score is the best alignment score over the item's number of words: 1 for a whole copy, less for every changed
-    word; rows start at ``least_score``.  end_word is the place after the best match, in words.  Documents
+    word; rows start at ``least_score``, however many documents hold the passage.  A copy is found if it shares
+    ``size`` words in a row with the item.  end_word is the place after the best match, in words.  Documents
     without a match have no row.  Null and blank texts match nothing, and items of fewer than ``size`` words, or
     without an id, are not searched for.  Repeated documents give one row.  Other columns are ignored.
     """
@@ -139,19 +146,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     passes = -(-items.count() // ITEMS_IN_PASS)
     found = None
     for part in range(passes):
-        index = seed_index(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part).toPandas(), size)
+        searched = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part).toPandas()
+        index = seed_index(searched, size)
         if len(index):
-            passages = _passages(docs, index, size)
+            passages = _passages(docs, searched, index, size, least_score)
             found = passages if found is None else found.unionByName(passages)
     if found is None:
         return docs.limit(0).select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("end_word"))
     found = written(found, "benchmark-passages")
-
-    holders = found.select("item_id", F.explode("seeds").alias("seed")).groupBy("item_id", "seed").agg(F.count("*").alias("holders"))
-    usual = holders.groupBy("item_id").agg(F.percentile("holders", 0.5).alias("usual"))
-    common = holders.join(usual, "item_id").where(F.col("holders") > COMMON * F.col("usual")).groupBy("item_id").agg(F.collect_set("seed").alias("common"))
-    rare = found.join(common, "item_id", "left").where(F.col("common").isNull() | (F.size(F.array_except("seeds", "common")) > 0))
-    scored = _scored(rare.drop("common", "seeds").join(items.withColumnRenamed("text", "item_text"), "item_id"))
+    scored = _scored(found.join(items.withColumnRenamed("text", "item_text"), "item_id"))
     best = scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.score", "best.end_word")
 
