@@ -1,6 +1,8 @@
 """Licence texts in changed spelling are found, near misses are not."""
 
-from tillsight.llm.licenses import ISC_GRANT, ISC_WARRANTY, MIT_GRANT, scan_licenses
+import textwrap
+
+from tillsight.llm.licenses import ISC_GRANT, ISC_WARRANTY, MIT_GRANT, ZERO_GRANT, scan_licenses
 
 
 def test_whole_texts_and_lines(documents):
@@ -18,3 +20,15 @@ def test_whole_texts_and_lines(documents):
         (6, None, []), (7, None, []), (8, None, []), (0, "Apache-2.0", ["Apache-2.0"]),
     ], key=str)
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_wrapped_texts(documents):
+    texts = {"MIT": MIT_GRANT, "ISC": f"{ISC_GRANT}\n{ISC_WARRANTY}", "0BSD": f"{ZERO_GRANT}\n{ISC_WARRANTY}"}
+    statements = ["Copyright (c) 2020 Some Person", "Copyright 2020 Some Person", "Copyright The Some Authors", "(c) Some Person", "© 2020 Some Person"]
+    wanted, rows = {}, []
+    for width in range(30, 101):
+        for name, text in texts.items():
+            wrapped = "\n\n".join(textwrap.fill(paragraph, width) for paragraph in text.split("\n"))
+            wanted[len(rows)] = name
+            rows.append((len(rows), f"{statements[width % len(statements)]}\n\n{wrapped}\n"))
+    assert {r.doc_id: r.text_license for r in scan_licenses(documents(rows)).collect()} == wanted

@@ -11,6 +11,15 @@ SPELLINGS = {
     "organisation": "organization", "acknowledgement": "acknowledgment", "merchantibility": "merchantability", "favour": "favor",
 }
 
+#: A line that states who holds the copyright.  Licences also use the word in their own sentences, and mark list
+#: items with (c): a line that a wrapped sentence or an item begins is none.
+COPYRIGHT_STATEMENT = (
+    r"(?m)^[^\p{L}\n]*(?:©"
+    r"|copyright\b(?=[^\n]*[\p{L}\p{N}])(?![^\p{L}\p{N}\n]*(?:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|and|or|of|on|in|is|are|if|also|like|those|line"
+    r"|statements?|disclaimer|interests?|permission|patents?|protection|treaty|doctrines|resulting|the (?:software|program|library|work))\b)"
+    r"|\(c\)(?=[^\n]*[\p{L}\p{N}])(?![^\p{L}\p{N}\n]*(?:you|the|their|under|allow|representations|if|any|a|an|to)\b))[^\n]*$"
+)
+
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
@@ -38,8 +47,8 @@ KNOWN_TEXTS = [
 
 
 def canonical_lines(text: Column) -> Column:
-    """Lower case without copyright lines, punctuation, doubled blanks and variant spellings; line ends stay."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*$", "")
+    """Lower case without copyright statements, punctuation, doubled blanks and variant spellings; line ends stay."""
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(usual))
