@@ -1,8 +1,9 @@
 """Licence texts in changed spelling are found, near misses are not."""
 
+import re
 import textwrap
 
-from tillsight.llm.licenses import ISC_GRANT, ISC_WARRANTY, MIT_GRANT, ZERO_GRANT, scan_licenses
+from tillsight.llm.licenses import ISC_GRANT, ISC_WARRANTY, MIT_GRANT, ZERO_GRANT, scan_licenses, whole_licenses
 
 
 def test_whole_texts_and_lines(documents):
@@ -32,3 +33,21 @@ def test_wrapped_texts(documents):
             wanted[len(rows)] = name
             rows.append((len(rows), f"{statements[width % len(statements)]}\n\n{wrapped}\n"))
     assert {r.doc_id: r.text_license for r in scan_licenses(documents(rows)).collect()} == wanted
+
+
+def test_full_texts(documents):
+    texts = whole_licenses()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "LGPL-2.1-only", "LGPL-3.0-only", "GPL-2.0-only", "GPL-3.0-only"} <= {name for name, _ in texts}
+    wanted, rows = {}, []
+    for name, text in texts:
+        paragraphs = re.split(r"\n\s*\n", text)
+        for width in (None, 50, 72, 90):
+            # A copyright statement ends with its line, so paragraphs with one keep their lines.
+            whole = text if width is None else "\n\n".join(p if re.search(r"(?im)^\W*copyright \S*[(\[]", p) else textwrap.fill(p, width, break_long_words=False) for p in paragraphs)
+            wanted[len(rows)] = name
+            rows.append((len(rows), whole))
+    bsd = dict(texts)["BSD-3-Clause"].replace("the copyright holder nor", "Some Company nor").replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME COMPANY").replace("\n2. ", "\n* ")
+    bsd = re.sub(r"(?m)^[13]\. ", "* ", bsd)
+    rows.append((len(rows), f"Copyright (c) 2020, Some Company\nAll rights reserved.\n\n{bsd}"))
+    wanted[len(rows) - 1] = "BSD-3-Clause"
+    assert {r.doc_id: r.text_license for r in scan_licenses(documents(rows)).collect()} == wanted

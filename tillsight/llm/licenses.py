@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Spellings that licence texts use for the same word, each with the form that is hashed.
 SPELLINGS = {
-    "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "non infringement": "noninfringement",
+    "licence": "license", "https": "http",
     "organisation": "organization", "acknowledgement": "acknowledgment", "merchantibility": "merchantability", "favour": "favor",
 }
+#: Words also written in two, which may stand on two lines.
+SPLIT_WORDS = r"\b(non(?=\s+(?:commercial|infringement))|sub(?=\s+license))\s+"
+#: Places where licences name the holder of the copyright: what stands there is no part of the licence.
+HOLDER_PLACES = r"\b(software\s+is\s+provided\s+by|in\s+no\s+event\s+shall|neither\s+the\s+names?\s+of)\s[\p{L}\p{N}\s]{1,150}?\s(as\s+is|be\s+liable|nor\s+the\s+names\s+of)\b"
 
 #: A line that states who holds the copyright.  Licences also use the word in their own sentences, and mark list
 #: items with (c): a line that a wrapped sentence or an item begins is none.
 COPYRIGHT_STATEMENT = (
-    r"(?m)^[^\p{L}\n]*(?:©"
-    r"|copyright\b(?=[^\n]*[\p{L}\p{N}])(?![^\p{L}\p{N}\n]*(?:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|and|or|of|on|in|is|are|if|also|like|those|line"
+    r"(?m)^[^\p{L}\n]*(?:©|all rights reserved(?=[^\p{L}\n]*$)"
+    r"|copyright\b(?=[^\n]*[\p{L}\p{N}])(?![^\p{L}\p{N}\n]*(?:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|and|or|of|on|in|is|are|if|also|like|those|line|more|then|including"
     r"|statements?|disclaimer|interests?|permission|patents?|protection|treaty|doctrines|resulting|the (?:software|program|library|work))\b)"
     r"|\(c\)(?=[^\n]*[\p{L}\p{N}])(?![^\p{L}\p{N}\n]*(?:you|the|their|under|allow|representations|if|any|a|an|to)\b))[^\n]*$"
 )
@@ -28,11 +35,32 @@ ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
 ZERO_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."""
 ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+#: Names under which short licences are headed; their texts are also used without a heading.
+HEADINGS = {
+    "MIT": ["MIT"], "ISC": ["ISC"], "0BSD": ["BSD Zero Clause", "Zero-Clause BSD"], "Zlib": ["zlib"],
+    "BSD-2-Clause": ["BSD", "BSD 2-Clause", 'BSD 2-Clause "Simplified"'], "BSD-3-Clause": ["BSD", "BSD 3-Clause", 'BSD 3-Clause "New" or "Revised"'],
+}
+
+
+def whole_licenses() -> list[tuple[str, str]]:
+    """SPDX identifier and full text: the short ones above and files, with ``~<n>`` for a licence's other editions."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    short = [("MIT", MIT_GRANT), ("ISC", f"{ISC_GRANT}\n{ISC_WARRANTY}"), ("0BSD", f"{ZERO_GRANT}\n{ISC_WARRANTY}")]
+    return short + [(file.stem.partition("~")[0], file.read_text("utf-8")) for file in files]
+
+
+def usual_forms(license: str, text: str) -> list[str]:
+    """``text`` as it is used: with and without heading, list numbers, and the advice after its terms."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    if license not in HEADINGS:
+        return [text, terms + end, terms]
+    headings = [form.format(name) for name in HEADINGS[license] for form in ("{0} License", "The {0} License", "{0} License ({0})", "The {0} License ({0})")]
+    return [heading + "\n" + body for heading in ["", *headings] for body in (text, re.sub(r"(?m)^\d\. ", "", text))]
+
+
 #: Known texts by SPDX identifier: whole licences and the usual one-line notices.
 KNOWN_TEXTS = [
-    ("MIT", f"MIT License\n{MIT_GRANT}"), ("MIT", f"The MIT License (MIT)\n{MIT_GRANT}"), ("MIT", MIT_GRANT),
-    ("ISC", f"ISC License\n{ISC_GRANT}\n{ISC_WARRANTY}"), ("ISC", f"{ISC_GRANT}\n{ISC_WARRANTY}"),
-    ("0BSD", f"BSD Zero Clause License\n{ZERO_GRANT}\n{ISC_WARRANTY}"), ("0BSD", f"{ZERO_GRANT}\n{ISC_WARRANTY}"),
+    *((license, form) for license, text in whole_licenses() for form in dict.fromkeys(usual_forms(license, text))),
     ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."), ("MIT", "This project is licensed under the MIT License."),
     *((f"Apache-{n}", f"Licensed under the Apache License, Version {n}.") for n in ("1.1", "2.0")),
     *((f"GPL-{n}.0-only", f"This work is licensed under the GNU General Public License, version {n}.") for n in (1, 2, 3)),
@@ -47,12 +75,12 @@ KNOWN_TEXTS = [
 
 
 def canonical_lines(text: Column) -> Column:
-    """Lower case without copyright statements, punctuation, doubled blanks and variant spellings; line ends stay."""
+    """Lower case without copyright statements, holders, punctuation, doubled blanks and variant spellings; line ends stay."""
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for other, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(usual))
-    return plain
+    return F.regexp_replace(F.regexp_replace(plain, SPLIT_WORDS, "$1"), HOLDER_PLACES, "$1 $2")
 
 
 def in_one_line(lines: Column) -> Column:
