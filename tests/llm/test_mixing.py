@@ -5,9 +5,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import tillsight.llm.mixing as module
-from tillsight.llm.mixing import mix_sources, source_weights
+from tillsight.llm.mixing import mix_sources, pieces, source_weights
 
 
 @pytest.mark.parametrize(("entropy", "repeats"), [(0.9, 100), (1.0, 2.0), (1.0, 1000), (0.1, 5)])
@@ -57,3 +58,9 @@ def test_odd_rows(spark):
     assert found.columns == ["doc_id", "text", "source", "tokens", "pass"]
     assert sorted((r.doc_id or 0, r["pass"]) for r in found.collect()) == [(0, 1), (1, 1), (2, 1), (2, 1)]
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_pieces_need_no_spaces(spark):
+    texts = {"the small cat": 3, "internationalisation": 3, "我们今天去公园": 7, "これはペンです": 7, "a=b;c(12345)": 9, "été naïve": 2, " \n": 0, None: 0}
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", pieces(F.col("text")).alias("n")).collect()
+    assert {r.text: r.n for r in rows} == texts

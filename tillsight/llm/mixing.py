@@ -17,9 +17,15 @@ from tillsight.llm.groups import written
 BLOCK_DOCUMENTS = 5_000
 
 
-def words(text: Column) -> Column:
-    """Words of a text, the measure of its tokens where no exact count is at hand."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+#: Letters of scripts in which a letter is about a token.
+_SINGLE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}"
+#: What a tokenizer makes about one token of: such a letter, up to eight other letters, three digits or three signs.
+PIECE = rf"[{_SINGLE}]|[\p{{L}}\p{{M}}&&[^{_SINGLE}]]{{1,8}}|\p{{N}}{{1,3}}|[^\s\p{{L}}\p{{M}}\p{{N}}]{{1,3}}"
+
+
+def pieces(text: Column) -> Column:
+    """Pieces of a text, the measure of its tokens where no exact count is at hand; needs no spaces between words."""
+    return F.coalesce(F.regexp_count(text, F.lit(PIECE)), F.lit(0)).cast("long")
 
 
 def source_weights(sources: DataFrame, entropy: float, repeats: float, budget: int | None) -> DataFrame:
@@ -53,10 +59,10 @@ def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0, bu
     of the budget by less than one document (documents with the same id are taken or left together).  A null
     source is a source of its own.  Documents without tokens carry no weight: they come along in every whole
     pass and, a source without any tokens, once.  A column named pass is replaced.  ``tokens`` counts a
-    document's tokens; by default its words do.
+    document's tokens; by default its pieces do (``pieces``).
     """
     place = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    drawn = written(docs.select("source", place.alias("place"), (words(F.col("text")) if tokens is None else tokens).alias("tokens")), "mixture-sizes")
+    drawn = written(docs.select("source", place.alias("place"), (pieces(F.col("text")) if tokens is None else tokens).alias("tokens")), "mixture-sizes")
     totals = drawn.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
     weights = written(source_weights(totals, entropy, repeats, budget), "mixture-weights")
     weights = weights.select(F.struct("source").alias("key"), F.floor("passes").alias("whole"), ((F.col("passes") - F.floor("passes")) * F.col("tokens")).alias("rest"), F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"))
