@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillsight.llm.centroids import cluster_vectors
 from tillsight.llm.contamination import find_contamination
+from tillsight.llm.languages import held_out, learn_languages, predict_languages
 from tillsight.llm.licenses import scan_licenses
 from tillsight.llm.mixing import mix_sources
 from tillsight.llm.near_duplicates import near_duplicates
@@ -69,3 +72,14 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.95)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by context trees learned from three quarters of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return predict_languages(docs, learn_languages(docs.where(~held_out(F.col("doc_id")))))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of all embeddings, with their inertia."""
+    return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
