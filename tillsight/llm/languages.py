@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,8 +136,12 @@ def learn_languages(texts: DataFrame, nodes: int = NODES) -> dict[str, ContextTr
     share = nodes // max(ranks.select("lang").distinct().count(), 1)
     kept = ranks.withColumn("nodes", F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("rank")))).where(F.col("nodes") <= share)
     rows = grams.join(F.broadcast(kept.groupBy("lang").agg(F.min("rank").alias("least"))), "lang").where("rank >= least")
-    found = rows.select("lang", "size", "gram", "count").toPandas()
-    return {lang: ContextTree(*(own[c].to_numpy() for c in ("size", "gram", "count"))) for lang, own in sorted(found.groupby("lang"))}
+    found = rows.select("lang", "size", "gram", "count").toArrow()
+    trees = {}
+    for lang in sorted(found["lang"].unique().to_pylist()):
+        own = found.filter(pc.equal(found["lang"], lang))
+        trees[lang] = ContextTree(*(own[c].to_numpy() for c in ("size", "gram", "count")))
+    return trees
 
 
 def held_out(doc_id: Column) -> Column:
