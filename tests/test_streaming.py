@@ -7,10 +7,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from helpers import POS_TABLES, data_dir, same_rows
 from tillsight import resultsql
 from tillsight.catalog import FULL_PERIOD
+from tillsight.sources import ingest
 from tillsight.sources.schemas import POS_ORDER
 from tillsight.streaming import live
 
@@ -89,20 +91,74 @@ def order(number, day, state="paid", saved=0, branch=1):
             "amount_paid": Decimal(10), "write_date": sold + timedelta(hours=saved)}
 
 
-def test_only_dates_that_change_are_written(spark, tmp_path):
+def save(spark, path, rows):
+    spark.createDataFrame([Row(**{c: r.get(c) for c in POS_ORDER.fieldNames()}) for r in rows], POS_ORDER).coalesce(1).write.parquet(path)
+
+
+def counted(rows):
+    return {r.local_date.day: r.order_count for r in rows.collect()}
+
+
+def runs(out):
+    return len([d for d in (out / "result").iterdir() if d.name.startswith("run-")])
+
+
+def test_versions_in_any_order(spark, tmp_path):
     feed, out = tmp_path / "feed", tmp_path / "out"
 
     def arrive(name, rows):
-        spark.createDataFrame([Row(**{c: r.get(c) for c in POS_ORDER.fieldNames()}) for r in rows], POS_ORDER).write.parquet(f"{feed}/pos_order-{name}.parquet")
-        found = live.stream_daily_sales(spark, str(feed), out_root=str(out)).collect()
-        written = {d.name: len(list(d.iterdir())) for d in (out / "result").iterdir() if d.is_dir()}
-        return {r.local_date.day: r.order_count for r in found}, {int(k[-2:]): v for k, v in written.items()}
+        save(spark, f"{feed}/pos_order-{name}.parquet", rows)
+        return counted(live.stream_daily_sales(spark, str(feed), out_root=str(out))), runs(out)
 
-    assert arrive("a", [order(1, 1), order(2, 2), order(3, 3), order(4, 3)]) == ({1: 1, 2: 1, 3: 2}, {1: 1, 2: 1, 3: 1})
+    assert arrive("a", [order(1, 1), order(2, 2), order(3, 3), order(4, 3)]) == ({1: 1, 2: 1, 3: 2}, 1)
     # A copy sent again, a cancelled order, and one whose sale moves to another day.
-    assert arrive("b", [order(1, 1), order(2, 2, "cancel", 5), order(4, 4, "done", 50)]) == ({1: 1, 3: 1, 4: 1}, {1: 1, 2: 2, 3: 2, 4: 1})
-    # An older version that arrives late.
-    assert arrive("c", [order(2, 2, "paid", 1)]) == ({1: 1, 3: 1, 4: 1}, {1: 1, 2: 2, 3: 2, 4: 1})
+    assert arrive("b", [order(1, 1), order(2, 2, "cancel", 5), order(4, 4, "done", 50)]) == ({1: 1, 3: 1, 4: 1}, 2)
+    # An older version that arrives late changes nothing, and nothing is written.
+    assert arrive("c", [order(2, 2, "paid", 1)]) == ({1: 1, 3: 1, 4: 1}, 2)
+    # An order without a time of sale counts on no day and stops nothing.
+    assert arrive("d", [order(5, 5) | {"date_order": None}, order(6, 5)]) == ({1: 1, 3: 1, 4: 1, 5: 1}, 3)
+
+
+def test_orders_without_a_time_of_sale_are_current_orders(spark, tmp_path):
+    save(spark, f"{tmp_path}/feed/pos_order-a.parquet", [order(5, 5) | {"date_order": None}, order(6, 5)])
+    found = live.stream_order_upsert(spark, f"{tmp_path}/feed").collect()
+    assert sorted((r.id, r.date_order is None) for r in found) == [(5, True), (6, False)]
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    save(spark, f"{tmp_path}/orders", [order(1, 1), order(2, 2)])
+    save(spark, f"{tmp_path}/more", [order(2, 2, "cancel", 5), order(3, 3)])
+    result = live.LiveResult(spark, data_dir("sf0.001"), f"{tmp_path}/out", live.DAILY)
+    batches = [spark.read.schema(POS_ORDER).parquet(f"{tmp_path}/{name}") for name in ("orders", "more")]
+    batches = [rows.select(F.col("id").alias("order_id"), F.struct(*rows.columns).alias("pos_order")) for rows in batches]
+    result.add(batches[0], 0)
+    # The first try stops after its rows are stored, the next one before the query notes that it is done.
+    stop, result.table.replace = result.table.replace, lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        result.add(batches[1], 1)
+    assert counted(result.read()) == {1: 1, 2: 1}
+    result.table.replace = stop
+    for _ in range(2):
+        result.add(batches[1], 1)
+        assert counted(result.read()) == {1: 1, 3: 1} and result.read().agg(F.sum("net_sales")).first()[0] == 20
+
+
+def test_a_batch_reads_only_the_ranges_of_its_orders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ORDERS_IN_RANGE", 10)
+    for query in (live.stream_daily_sales, live.stream_order_upsert):
+        feed, out = tmp_path / query.__name__ / "feed", tmp_path / query.__name__ / "out"
+        save(spark, f"{feed}/pos_order-a.parquet", [order(i, 1 + i // 10) for i in range(1, 40)])
+        query(spark, str(feed), out_root=str(out))
+        # Stored rows of the first range that no reader could open, written for this test.
+        hurt = [f for f in out.rglob("*.parquet") if f.parent.name in ("id_range=0",) or f.parent.name == "part=0" and query is live.stream_order_upsert]
+        assert hurt
+        for file in hurt:
+            file.write_bytes(b"not a table")
+            (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+        save(spark, f"{feed}/pos_order-b.parquet", [order(25, 3, "cancel", 5), order(41, 5)])
+        found = query(spark, str(feed), out_root=str(out))
+        if query is live.stream_daily_sales:
+            assert counted(found) == {1: 9, 2: 10, 3: 9, 4: 10, 5: 1}
 
 
 def test_tables_in_folders_of_files_are_streamed_whole(spark, duck, tmp_path):

@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.filters import DEFAULT_TZ, Filters
+from tillsight.filters import ALWAYS, DEFAULT_TZ, Filters
 from tillsight.operators import (
     branches,
     breakdowns,
@@ -38,7 +38,7 @@ from tillsight.workspace import run_folder
 
 FULL_PERIOD = Filters(date_from=date(2024, 1, 1), date_to=date(2026, 1, 1), today=date(2026, 1, 1))
 
-ALL_SALES = Filters(date_from=date(1900, 1, 1), date_to=date(2999, 12, 31))
+ALL_SALES = Filters(*ALWAYS)
 
 Opt = Filters | None
 

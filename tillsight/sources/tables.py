@@ -11,8 +11,8 @@
   broadcast.
 
 Tables are located by a folder holding ``<name>.parquet`` datasets, or by an
-explicit ``{table: path}`` mapping; ``orders`` hands in the current-orders table
-that the load job keeps.
+explicit ``{table: path}`` mapping; ``rows`` hands in tables as DataFrames and
+``orders`` the current-orders table that the load job keeps.
 """
 
 from __future__ import annotations
@@ -37,11 +37,13 @@ class PosTables:
         paths: Mapping[str, str],
         *,
         orders: DataFrame | None = None,
+        rows: Mapping[str, DataFrame] | None = None,
         broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     ):
         self.spark = spark
         self.paths = dict(paths)
         self.loaded_orders = orders
+        self.rows = dict(rows or {})
         self.broadcast_max_rows = broadcast_max_rows
         self._row_counts: dict[str, int] = {}
 
@@ -53,6 +55,8 @@ class PosTables:
 
     # -- raw reads -----------------------------------------------------
     def raw(self, name: str) -> DataFrame:
+        if name in self.rows:
+            return self.rows[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
 
     def has_column(self, name: str, column: str) -> bool:
