@@ -450,6 +450,10 @@ def dashboard_refresh(spark: SparkSession, folder: str, filters: Opt = None) ->
     return dashboard.dashboard_refresh(scope(spark, folder, filters or FULL_PERIOD), run_folder(spark, "dashboard"))
 
 
+def dashboard_refresh_by_branch(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return dashboard.dashboard_by_branch(scope(spark, folder, filters), run_folder(spark, "branch-dashboards"))
+
+
 def daily_closing_details(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return dashboard.daily_closing_details(scope(spark, folder, filters), run_folder(spark, "closing"))
 

@@ -65,7 +65,7 @@ def daily_closing(scope: Scope) -> DataFrame:
         "session_id",
         "left",
     )
-    g = o.groupBy(*KEY).agg(
+    g = o.groupBy(*scope.by, *KEY).agg(
         F.max("start_at").alias("opening_time"),
         F.max("stop_at").alias("closing_time"),
         F.max("cash_register_balance_start").cast("double").alias("opening_balance"),
@@ -85,6 +85,7 @@ def daily_closing(scope: Scope) -> DataFrame:
         dsum(F.col("disc")).alias("discounts"),
     )
     return g.withColumn("average_order_value", safe_div(F.col("total_sales"), F.col("total_orders"))).select(
+        *scope.by,
         "business_date",
         "branch_name",
         "session_name",

@@ -47,7 +47,7 @@ def left_lookup(pos: PosTables, df: DataFrame, key: str, dim: DataFrame, table:
     orders have no customer) cannot match and skip the join entirely instead
     of all hashing into one shuffle partition.
     """
-    if pos.row_count(table) <= pos.broadcast_max_rows:
+    if pos.is_small(table):
         return df.join(F.broadcast(dim), key, "left")
     extra = [c for c in dim.columns if c != key]
     unmatched = df.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])

@@ -54,5 +54,5 @@ def grouped_report(scope: Scope, grouping: str | None = None, limit: int = 500)
         ],
     )
     g = g.withColumn("average_order_value", safe_div(F.col("total_sales"), F.col("order_count")))
-    out = m.ranked(g, [F.desc("total_sales"), F.asc("group_label"), F.asc_nulls_first("group_id")], limit)
-    return out.select(F.col("rank").cast("int"), *GROUPED_COLUMNS[1:])
+    out = m.ranked(g, [F.desc("total_sales"), F.asc("group_label"), F.asc_nulls_first("group_id")], limit, by=scope.by)
+    return out.select(*scope.by, F.col("rank").cast("int"), *GROUPED_COLUMNS[1:])

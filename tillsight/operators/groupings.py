@@ -78,11 +78,11 @@ FALLBACK = {
 
 
 def group_rows(scope: Scope, rows: DataFrame, kind: str, aggs: list[Column], *, product_code_fallback: bool = True) -> DataFrame:
-    """Aggregate ``rows`` by grouping ``kind``; returns group_id, group_label and the aggregates."""
+    """Aggregate ``rows`` by grouping ``kind``; returns the scope's ``by``, group_id, group_label and the aggregates."""
     if kind in ENTITY_KEYS:
-        g = rows.groupBy(F.col(ENTITY_KEYS[kind]).alias("group_id")).agg(*aggs)
+        g = rows.groupBy(*scope.by, F.col(ENTITY_KEYS[kind]).alias("group_id")).agg(*aggs)
         lab = entity_labels(scope, kind, product_code_fallback=product_code_fallback)
         g = g.join(lab, "group_id", "left")
         return g.withColumn("group_label", F.coalesce(F.col("label"), F.lit(FALLBACK[kind]))).drop("label")
     label, gid = period_key(kind)
-    return rows.groupBy(label.alias("group_label"), gid.alias("group_id")).agg(*aggs)
+    return rows.groupBy(*scope.by, label.alias("group_label"), gid.alias("group_id")).agg(*aggs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,25 +57,31 @@ def quantity() -> Column:
     return dsum(F.col("qty"))
 
 
-def ranked(df: DataFrame, order: list[Column], limit: int | None, rank_col: str = "rank") -> DataFrame:
-    """Keep the first ``limit`` rows in ``order`` and number them from 1.
+def ranked(df: DataFrame, order: list[Column], limit: int | None, rank_col: str = "rank", by: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the first ``limit`` rows in ``order``, for each value of ``by`` if given, and number them from 1.
 
     The order must be total (ids as the last key) so the cut is repeatable.
     ``limit`` keeps the sort a per-partition top-k; the numbering then runs
     over at most ``limit`` rows.
     """
+    if by:
+        numbered = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return numbered if limit is None else numbered.where(F.col(rank_col) <= limit)
     top = df.orderBy(*order)
     if limit is not None:
         top = top.limit(limit)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_parts(*parts: DataFrame) -> DataFrame:
-    """One row holding the columns of several single-row aggregates.
+def with_parts(*parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row holding the columns of several single-row aggregates, or one for each value of ``by`` in the first part.
 
     Each part becomes a scalar subquery returning a struct, so no join is
-    planned; every part must be a global aggregate (exactly one row).
+    planned; every part must be a global aggregate (exactly one row).  With
+    ``by`` the parts are joined, and numbers that a part lacks are zero.
     """
+    if by:
+        return reduce(lambda left, right: left.join(right, list(by), "left"), parts).fillna(0)
     spark = parts[0].sparkSession
     structs = [p.select(F.struct(*p.columns)).scalar().alias(f"_p{i}") for i, p in enumerate(parts)]
     return spark.range(1).select(*structs).select(*[f"_p{i}.*" for i in range(len(parts))])

@@ -67,7 +67,8 @@ def kpi_line_totals(scope: Scope) -> DataFrame:
 def kpi_payment_split(scope: Scope) -> DataFrame:
     t = F.col("method_type")
     a = F.col("amount")
-    return scope.payments.agg(
+    return scope.summed(
+        scope.payments,
         dsum(F.when(t == "cash", a).otherwise(zero())).alias("cash_sales"),
         dsum(F.when(t == "bank", a).otherwise(zero())).alias("bank_card_sales"),
         dsum(F.when(t == "mobile", a).otherwise(zero())).alias("mobile_money_sales"),
@@ -79,7 +80,7 @@ def sales_trend(scope: Scope, grouping: str | None = None) -> DataFrame:
     g = grouping or scope.f.grouping
     o = scope.basis_orders.withColumn("label", timeparts.period_label(F.col("local_date"), g))
     return (
-        o.groupBy("label")
+        o.groupBy(*scope.by, "label")
         .agg(
             dsum(F.when(F.col("amount_total") >= 0, m.order_basis(scope.f.basis)).otherwise(zero())).alias("total_sales"),
             _basis_sum(scope).alias("basis_amount"),
@@ -87,7 +88,7 @@ def sales_trend(scope: Scope, grouping: str | None = None) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("order_count"),
             dsum(F.col("amount_tax")).alias("tax_amount"),
         )
-        .orderBy("label")
+        .orderBy(*scope.by, "label")
     )
 
 
@@ -98,7 +99,7 @@ def _time_cells(scope: Scope, *keys: str) -> DataFrame:
             "day_number": timeparts.iso_weekday(F.col("local_date")),
         }
     )
-    return o.groupBy(*keys).agg(
+    return o.groupBy(*scope.by, *keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
         _basis_sum(scope).alias("sales_amount"),
         dsum(F.col("amount_total")).alias("net_sales"),
@@ -113,8 +114,8 @@ def peak_hours(scope: Scope, limit: int | None = None) -> DataFrame:
             "average_order_value": safe_div(F.col("sales_amount"), F.col("order_count")),
         }
     )
-    out = m.ranked(g, [F.desc("sales_amount"), F.desc("order_count"), F.asc("hour")], limit)
-    return out.select("hour", "label", "order_count", "sales_amount", "net_sales", "average_order_value", F.col("rank").cast("int"))
+    out = m.ranked(g, [F.desc("sales_amount"), F.desc("order_count"), F.asc("hour")], limit, by=scope.by)
+    return out.select(*scope.by, "hour", "label", "order_count", "sales_amount", "net_sales", "average_order_value", F.col("rank").cast("int"))
 
 
 def peak_days(scope: Scope, limit: int | None = None) -> DataFrame:
@@ -125,8 +126,8 @@ def peak_days(scope: Scope, limit: int | None = None) -> DataFrame:
             "average_order_value": safe_div(F.col("sales_amount"), F.col("order_count")),
         }
     )
-    out = m.ranked(g, [F.desc("sales_amount"), F.desc("order_count"), F.asc("day_number")], limit)
-    return out.select("day_number", "label", "order_count", "sales_amount", "net_sales", "average_order_value", F.col("rank").cast("int"))
+    out = m.ranked(g, [F.desc("sales_amount"), F.desc("order_count"), F.asc("day_number")], limit, by=scope.by)
+    return out.select(*scope.by, "day_number", "label", "order_count", "sales_amount", "net_sales", "average_order_value", F.col("rank").cast("int"))
 
 
 # English weekday names, Monday first (ISO order).
@@ -138,6 +139,7 @@ def peak_heatmap(scope: Scope) -> DataFrame:
     g = _time_cells(scope, "day_number", "hour")
     abbr = F.element_at(F.array(*[F.lit(d[:3]) for d in WEEKDAYS]), F.col("day_number"))
     return g.select(
+        *scope.by,
         "day_number",
         "hour",
         "order_count",
@@ -185,7 +187,8 @@ def dine_takeaway(scope: Scope) -> DataFrame:
             "takeaway_sales double, dine_in_sales double, order_count bigint, available boolean, source string",
         )
     takeaway, source = test
-    return o.agg(
+    return scope.summed(
+        o,
         dsum(F.when(takeaway, basis).otherwise(zero())).alias("takeaway_sales"),
         dsum(F.when(~takeaway, basis).otherwise(zero())).alias("dine_in_sales"),
         F.count(F.lit(1)).cast("bigint").alias("order_count"),
@@ -198,7 +201,8 @@ def refund_discount_summary(scope: Scope) -> DataFrame:
     psi = F.col("price_subtotal_incl")
     refund_order = F.when((psi < 0) | (F.col("amount_total") < 0), F.col("order_id"))
     disc_order = F.when(F.col("discount") > 0, F.col("order_id"))
-    return ln.agg(
+    return scope.summed(
+        ln,
         m.refund_amount().alias("total_refund_amount"),
         F.countDistinct(refund_order).cast("bigint").alias("refund_order_count"),
         m.refund_quantity().alias("refund_quantity"),

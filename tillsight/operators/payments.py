@@ -28,11 +28,12 @@ def _summary_payments(scope: Scope) -> DataFrame:
 
 def payment_group(scope: Scope) -> DataFrame:
     """Per method: name, journal (0 if none), amount, distinct orders, payment type."""
-    g = _summary_payments(scope).groupBy("payment_method_id").agg(
+    g = _summary_payments(scope).groupBy(*scope.by, "payment_method_id").agg(
         dsum(F.col("amount")).alias("amount"),
         F.countDistinct("order_id").cast("bigint").alias("order_count"),
     )
     return g.join(scope.methods, "payment_method_id").select(
+        *scope.by,
         "payment_method_id",
         "payment_method_name",
         F.coalesce(F.col("journal_id"), F.lit(0).cast("bigint")).alias("journal_id"),
@@ -42,25 +43,25 @@ def payment_group(scope: Scope) -> DataFrame:
     )
 
 
-def with_share(df: DataFrame, value: str, out: str = "percentage") -> DataFrame:
-    """``out`` = value / Σ value x 100 (0 when the sum is 0), the sum as a scalar subquery."""
-    total = df.agg(F.sum(value)).scalar()
+def with_share(df: DataFrame, value: str, out: str = "percentage", by: tuple[str, ...] = ()) -> DataFrame:
+    """``out`` = value / Σ value x 100 (0 when the sum is 0), the sum as a scalar subquery or over each value of ``by``."""
+    total = F.sum(value).over(Window.partitionBy(*by)) if by else df.agg(F.sum(value)).scalar()
     return df.withColumn(out, pct(F.col(value), total))
 
 
 def payment_methods(scope: Scope) -> DataFrame:
     """Payment method summary with each method's share of all payments."""
-    return with_share(payment_group(scope), "amount").select(
-        "payment_method_id", "payment_method_name", "journal_id", "amount", "order_count", "method_type", "percentage"
+    return with_share(payment_group(scope), "amount", by=scope.by).select(
+        *scope.by, "payment_method_id", "payment_method_name", "journal_id", "amount", "order_count", "method_type", "percentage"
     )
 
 
 def payment_category_summary(scope: Scope) -> DataFrame:
     """Payments rolled up to cash / bank / mobile / other (order counts are summed per method)."""
-    per_type = payment_group(scope).groupBy("method_type").agg(
+    per_type = payment_group(scope).groupBy(*scope.by, "method_type").agg(
         F.sum("amount").alias("amount"), F.sum("order_count").cast("bigint").alias("order_count")
     )
-    return with_share(per_type, "amount").orderBy(F.desc("amount"), F.asc("method_type"))
+    return with_share(per_type, "amount", by=scope.by).orderBy(F.desc("amount"), F.asc("method_type"))
 
 
 def payment_by(scope: Scope, kind: str) -> DataFrame:
@@ -76,7 +77,7 @@ def payment_by(scope: Scope, kind: str) -> DataFrame:
         )
     else:
         p = p.withColumn("group_label", F.date_format("local_date", "yyyy-MM-dd"))
-    return p.groupBy("group_label", "payment_method_name").agg(
+    return p.groupBy(*scope.by, "group_label", "payment_method_name").agg(
         dsum(F.col("amount")).alias("amount"), F.countDistinct("order_id").cast("bigint").alias("order_count")
     )
 

@@ -18,7 +18,7 @@ from tillsight.plans.scope import Scope
 
 
 def _waiter_groups(scope: Scope) -> DataFrame:
-    g = scope.filtered_lines.groupBy("employee_id").agg(
+    g = scope.filtered_lines.groupBy(*scope.by, "employee_id").agg(
         dsum(m.line_basis(scope.f.basis)).alias("total_sales"),
         F.countDistinct("order_id").cast("bigint").alias("orders"),
         m.quantity().alias("quantity_sold"),
@@ -34,12 +34,13 @@ def _waiter_groups(scope: Scope) -> DataFrame:
 
 
 def _waiter_ranked(scope: Scope, limit: int) -> DataFrame:
-    return m.ranked(_waiter_groups(scope), [F.desc("total_sales"), F.asc_nulls_first("waiter_id")], limit)
+    return m.ranked(_waiter_groups(scope), [F.desc("total_sales"), F.asc_nulls_first("waiter_id")], limit, by=scope.by)
 
 
 def waiter_performance(scope: Scope, limit: int = 50) -> DataFrame:
     """Waiters by line sales with orders, quantity, refunds, discounts, average order."""
     return _waiter_ranked(scope, limit).select(
+        *scope.by,
         F.col("rank").cast("int"),
         "waiter_id",
         "waiter_name",
@@ -79,7 +80,7 @@ def _cashier_groups(scope: Scope) -> DataFrame:
     )
     o = scope.orders.withColumnRenamed("id", "order_id").join(per_order, "order_id", "left")
     o = o.withColumn("order_qty", F.coalesce("order_qty", zero()))
-    g = o.groupBy("user_id").agg(
+    g = o.groupBy(*scope.by, "user_id").agg(
         dsum(F.col("amount_paid")).alias("total_collected"),
         dsum(m.order_basis(scope.f.basis)).alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("number_of_orders"),
@@ -105,8 +106,8 @@ def cashier_ranking(scope: Scope, limit: int) -> DataFrame:
 
 def cashier_method_lists(scope: Scope) -> DataFrame:
     """cashier_id -> [(payment_method_name, amount)] sorted by amount desc, name asc."""
-    per = scope.payments.groupBy("user_id", "payment_method_name").agg(dsum(F.col("amount")).alias("amount"))
-    return per.groupBy(F.col("user_id").alias("b_user")).agg(
+    per = scope.payments.groupBy(*scope.by, "user_id", "payment_method_name").agg(dsum(F.col("amount")).alias("amount"))
+    return per.groupBy(*[F.col(c).alias(f"b_{c}") for c in scope.by], F.col("user_id").alias("b_user")).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct((-F.col("amount")).alias("k"), F.col("payment_method_name"), F.col("amount")))),
             lambda x: F.struct(x["payment_method_name"].alias("payment_method_name"), x["amount"].alias("amount")),
@@ -116,11 +117,12 @@ def cashier_method_lists(scope: Scope) -> DataFrame:
 
 def cashier_performance(scope: Scope, limit: int = 50) -> DataFrame:
     """Cashiers by sales: collected, orders, refunds, discounts, average ticket, payment mix."""
-    top = m.ranked(_cashier_groups(scope), cashier_order(), limit)
+    top = m.ranked(_cashier_groups(scope), cashier_order(), limit, by=scope.by)
     lists = cashier_method_lists(scope)
-    out = top.join(lists, top.cashier_id.eqNullSafe(lists.b_user), "left")
+    out = top.join(lists, [top.cashier_id.eqNullSafe(lists.b_user), *[top[c] == lists[f"b_{c}"] for c in scope.by]], "left")
     empty = F.array().cast("array<struct<payment_method_name:string,amount:double>>")
     return out.select(
+        *scope.by,
         F.col("rank").cast("int"),
         "cashier_id",
         "cashier_name",

@@ -30,11 +30,12 @@ def top_products(scope: Scope, limit: int = 20) -> DataFrame:
     a product on a tenth of all lines costs nothing extra) and attaches labels
     from the broadcast product dimension afterwards.
     """
-    g = scope.filtered_lines.groupBy("product_id").agg(*_product_measures(scope.f.basis))
+    g = scope.filtered_lines.groupBy(*scope.by, "product_id").agg(*_product_measures(scope.f.basis))
     g = g.withColumn("average_unit_price", safe_div(F.col("net_sales"), F.col("_abs_qty"))).drop("_abs_qty")
     g = g.join(scope.products.select("product_id", F.col("product_label").alias("product_name"), F.col("category_label").alias("category_name")), "product_id")
-    out = m.ranked(g, [F.desc("basis_amount"), F.desc("quantity_sold"), F.asc_nulls_first("product_id")], limit)
+    out = m.ranked(g, [F.desc("basis_amount"), F.desc("quantity_sold"), F.asc_nulls_first("product_id")], limit, by=scope.by)
     return out.select(
+        *scope.by,
         F.col("rank").cast("int"),
         "product_id",
         "product_name",
@@ -52,7 +53,7 @@ def top_products(scope: Scope, limit: int = 20) -> DataFrame:
 
 def top_categories(scope: Scope, limit: int = 20) -> DataFrame:
     """Best-selling categories (exact category, no roll-up) plus distinct products sold."""
-    g = scope.filtered_lines.groupBy("category_id").agg(
+    g = scope.filtered_lines.groupBy(*scope.by, "category_id").agg(
         *_product_measures(scope.f.basis)[:-1], F.countDistinct("product_id").alias("product_count")
     )
     cats = scope.pos.raw("product_category").select(
@@ -61,8 +62,9 @@ def top_categories(scope: Scope, limit: int = 20) -> DataFrame:
     g = g.join(scope.pos.small(cats, "product_category"), "category_id", "left").withColumn(
         "category_name", F.coalesce(F.col("_cname"), F.lit("No Category"))
     )
-    out = m.ranked(g, [F.desc("basis_amount"), F.desc("quantity_sold"), F.asc_nulls_first("category_id")], limit)
+    out = m.ranked(g, [F.desc("basis_amount"), F.desc("quantity_sold"), F.asc_nulls_first("category_id")], limit, by=scope.by)
     return out.select(
+        *scope.by,
         F.col("rank").cast("int"),
         "category_id",
         "category_name",

@@ -15,14 +15,14 @@ TARGET_GROUPS = {"branch": "pos_config_id", "cashier": "cashier_id", "waiter": "
 def overlapping_targets(scope: Scope) -> DataFrame:
     """Active targets overlapping the period, limited like the orders by the id lists.
 
-    A target not tied to a branch (cashier, waiter) applies whatever branch
-    (cashier, waiter) list the filter names.  Amounts are not prorated.
+    A target not tied to a company (branch, cashier, waiter) applies whatever
+    company (branch, cashier, waiter) list the filter names.  Amounts are not prorated.
     """
     f = scope.f
     t = scope.pos.raw("pos_sales_target")
     cond = F.col("active") & (F.col("date_start") <= F.lit(f.date_to)) & (F.col("date_end") >= F.lit(f.date_from))
     if f.companies:
-        cond &= F.col("company_id").isin(list(f.companies))
+        cond &= F.col("company_id").isNull() | F.col("company_id").isin(list(f.companies))
     for ids, column in ((f.branches, "pos_config_id"), (f.cashiers, "cashier_id"), (f.waiters, "waiter_id")):
         if ids:
             cond &= F.col(column).isNull() | F.col(column).isin(list(ids))
@@ -32,21 +32,29 @@ def overlapping_targets(scope: Scope) -> DataFrame:
 def target_summary(scope: Scope) -> DataFrame:
     """Target vs actual: amount, orders and average order value, remaining and required daily pace."""
     f = scope.f
-    t = overlapping_targets(scope).agg(
-        F.count(F.lit(1)).cast("bigint").alias("target_count"),
+    t = overlapping_targets(scope)
+    if scope.by:
+        # A target without a branch counts for each of them: the list of branches is small, and so is that of targets.
+        branches = scope.pos.raw("pos_config").select(F.col("id").alias("of_branch"))
+        t = branches.join(F.broadcast(t), F.coalesce("pos_config_id", "of_branch") == F.col("of_branch"), "left")
+    t = scope.summed(
+        t,
+        F.count("id").cast("bigint").alias("target_count"),
         dsum(F.col("target_amount")).alias("monthly_target"),
         F.coalesce(F.sum("target_orders"), F.lit(0)).cast("bigint").alias("target_orders"),
-        safe_div(F.sum("target_avg_order_value"), F.count(F.lit(1))).alias("target_avg_order_value"),
+        safe_div(F.sum("target_avg_order_value"), F.count("id")).alias("target_avg_order_value"),
     )
-    a = scope.orders.agg(dsum(F.col("amount_total")).alias("actual_sales"), F.count(F.lit(1)).cast("bigint").alias("actual_orders"))
+    a = scope.summed(
+        scope.orders, dsum(F.col("amount_total")).alias("actual_sales"), F.count(F.lit(1)).cast("bigint").alias("actual_orders"))
     days_left = F.greatest(F.datediff(F.lit(f.date_to), F.lit(f.as_of)) + 1, F.lit(1))
-    row = m.with_parts(t, a).withColumns(
+    row = m.with_parts(t, a, by=scope.by).withColumns(
         {
             "actual_avg_order_value": safe_div(F.col("actual_sales"), F.col("actual_orders")),
             "remaining_target": F.greatest(F.col("monthly_target") - F.col("actual_sales"), F.lit(0.0)),
         }
     )
     return row.select(
+        *scope.by,
         "target_count",
         "monthly_target",
         "actual_sales",

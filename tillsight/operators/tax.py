@@ -22,9 +22,9 @@ def tax_by(scope: Scope, kind: str) -> DataFrame:
         o = scope.orders
         label = F.date_format("local_date", "yyyy-MM-dd")
     return (
-        o.groupBy(label.alias("group_label"))
+        o.groupBy(*scope.by, label.alias("group_label"))
         .agg(dsum(F.col("amount_tax")).alias("tax_amount"), F.count(F.lit(1)).cast("bigint").alias("order_count"))
-        .orderBy("group_label")
+        .orderBy(*scope.by, "group_label")
     )
 
 

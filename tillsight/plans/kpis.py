@@ -48,10 +48,10 @@ KPI_KEYS = (
 RATED_STAFF = 50
 
 
-def _grouped_once(rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
+def _grouped_once(scope: Scope, rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
     """``sums`` per value of each key on its own, in one pass over ``rows``; ``kind`` names a row's key."""
     kind = F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]).alias("kind")
-    return rows.groupingSets([[F.col(k)] for k in keys], *keys).agg(kind, *sums)
+    return rows.groupingSets([[*map(F.col, scope.by), F.col(k)] for k in keys], *scope.by, *keys).agg(kind, *sums)
 
 
 def _best(kind: str, value: Column, *order: Column) -> Column:
@@ -75,7 +75,7 @@ def order_figures(scope: Scope) -> DataFrame:
     takeaway = (orders.takeaway_test(scope) or (F.lit(None).cast("boolean"), ""))[0]
     o = scope.basis_orders.withColumns({"hour": F.hour("local_ts"), "weekday": timeparts.iso_weekday(F.col("local_date"))})
     g = _grouped_once(
-        o, ["config_id", "user_id", "weekday", "hour"],
+        scope, o, ["config_id", "user_id", "weekday", "hour"],
         F.count(F.lit(1)).alias("orders"), F.sum(basis).alias("sales"), F.sum(total).alias("net"), F.sum("amount_tax").alias("tax"),
         F.sum("amount_paid").alias("paid"), F.sum(neg_abs(total)).alias("refunds"),
         F.sum(F.when(total >= 0, total).otherwise(zero())).alias("gross"),
@@ -83,11 +83,12 @@ def order_figures(scope: Scope) -> DataFrame:
     )
     g = g.join(scope.branches, "config_id", "left").join(scope.cashiers, "user_id", "left")
     # One row per branch, cashier, weekday and hour is left here.
-    leaders = Window.partitionBy("kind").orderBy(F.desc("sales"), F.desc("paid"), F.asc_nulls_first("user_id"))
+    leaders = Window.partitionBy(*scope.by, "kind").orderBy(F.desc("sales"), F.desc("paid"), F.asc_nulls_first("user_id"))
     g = g.withColumn("place", F.row_number().over(leaders))
     known = F.col("branch_name").isNotNull()
     days = F.array(*[F.lit(day) for day in orders.WEEKDAYS])
-    return g.agg(
+    return scope.summed(
+        g,
         _over("hour", "orders").cast("bigint").alias("total_orders"),
         *[_over("hour", c).cast("double").alias(name) for c, name in (
             ("sales", "order_sales"), ("net", "net_sales"), ("refunds", "total_refunds"), ("tax", "total_tax"),
@@ -108,16 +109,17 @@ def order_figures(scope: Scope) -> DataFrame:
 def line_figures(scope: Scope) -> DataFrame:
     """One row with the KPI values that come from order lines, summed once by product, category and waiter."""
     g = _grouped_once(
-        scope.filtered_lines, ["product_id", "category_id", "employee_id"],
+        scope, scope.filtered_lines, ["product_id", "category_id", "employee_id"],
         F.sum("qty").alias("quantity"), F.sum(line_basis(scope.f.basis)).alias("sales"), F.sum(line_discount()).alias("discounts"),
     )
     categories = scope.pos.raw("product_category").select(F.col("id").alias("category_id"), category_label(F.col("complete_name"), F.col("name")).alias("category"))
     g = g.join(scope.products.select("product_id", "product_label"), "product_id", "left")
     g = g.join(scope.pos.small(categories, "product_category"), "category_id", "left").join(scope.waiters, "employee_id", "left")
     # Only waiters are ranked together; every product and category is a partition of its own.
-    leaders = Window.partitionBy("kind", "product_id", "category_id").orderBy(F.desc("sales"), F.asc_nulls_first("employee_id"))
+    leaders = Window.partitionBy(*scope.by, "kind", "product_id", "category_id").orderBy(F.desc("sales"), F.asc_nulls_first("employee_id"))
     g = g.withColumn("place", F.row_number().over(leaders))
-    return g.agg(
+    return scope.summed(
+        g,
         _over("product_id", "quantity").cast("double").alias("total_quantity_sold"),
         _over("product_id", "discounts").cast("double").alias("total_discounts"),
         F.coalesce(_best("product_id", F.col("product_label"), F.col("sales"), F.col("quantity")), F.lit("No sales")).alias("best_selling_product"),
@@ -128,12 +130,14 @@ def line_figures(scope: Scope) -> DataFrame:
 
 
 def kpi_bundle(scope: Scope, *, waiters: bool = True, cashiers: bool = True) -> DataFrame:
-    """All 27 dashboard KPI values as one row, from one pass each over orders, lines and payments.
+    """All 27 dashboard KPI values as one row (one for each branch of such a scope), from one pass each over orders, lines and payments.
 
     Without ``waiters`` or ``cashiers`` their values read as if there were none.
     """
-    row = with_parts(order_figures(scope), line_figures(scope), orders.kpi_payment_split(scope))
+    row = with_parts(order_figures(scope), line_figures(scope), orders.kpi_payment_split(scope), by=scope.by)
     sales = F.col("total_quantity_sold" if scope.f.basis == "qty" else "order_sales")
+    # A branch may have orders without lines.
+    row = row.fillna({"best_selling_product": "No sales", "best_selling_category": "No sales", "top_waiter": "No waiter"})
     return row.withColumns(
         {
             "basis_label": F.lit(scope.f.basis_label),
@@ -145,7 +149,7 @@ def kpi_bundle(scope: Scope, *, waiters: bool = True, cashiers: bool = True) ->
             **({} if waiters else {"top_waiter": F.lit("No waiter"), "sales_per_waiter": F.lit(0.0)}),
             **({} if cashiers else {"top_cashier": F.lit("No cashier"), "sales_per_cashier": F.lit(0.0)}),
         }
-    ).select(*KPI_KEYS)
+    ).select(*scope.by, *KPI_KEYS)
 
 
 def kpi_long(scope: Scope) -> DataFrame:

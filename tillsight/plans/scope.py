@@ -24,6 +24,7 @@ by sale date this lets the scan skip files and row groups.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta
 from functools import cached_property
 
@@ -97,6 +98,8 @@ class Scope:
         self.f = filters
         # Whether the fact sets are read from tables that hold only the filtered orders.
         self.written = False
+        # Columns whose every value gets reports of its own (``for_each_branch``).
+        self.by: tuple[str, ...] = ()
 
     # -- dimensions ----------------------------------------------------
     @cached_property
@@ -258,12 +261,25 @@ class Scope:
         self.orders.drop("note", "write_date").write.mode("errorifexists").parquet(f"{root}/orders")
         out.__dict__["orders"] = spark.read.parquet(f"{root}/orders")
         # Lines and payments join the written orders, not the whole latest-version plan again.
-        for name in ("all_lines", "payments"):
-            getattr(out, name).write.mode("errorifexists").parquet(f"{root}/{name}")
-            out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+        facts = {name: getattr(out, name) for name in ("all_lines", "payments")}
+        with ThreadPoolExecutor(len(facts)) as pool:
+            list(pool.map(lambda name: facts[name].write.mode("errorifexists").parquet(f"{root}/{name}"), facts))
+        out.__dict__ |= {name: spark.read.parquet(f"{root}/{name}") for name in facts}
         out.written = True
         return out
 
+    def for_each_branch(self) -> "Scope":
+        """A written scope whose reports are made for every branch at once, with the branch as column ``of_branch``."""
+        out = Scope(self.pos, self.f)
+        for name in ("orders", "all_lines", "payments"):
+            out.__dict__[name] = getattr(self, name).where("config_id is not null").withColumn("of_branch", F.col("config_id"))
+        out.written, out.by = True, ("of_branch",)
+        return out
+
+    def summed(self, rows: DataFrame, *sums: Column) -> DataFrame:
+        """``sums`` over all ``rows``: one row, or one for each value of ``by``."""
+        return rows.groupBy(*self.by).agg(*sums)
+
     # -- per-order sums -------------------------------------------------------
     def per_order_payments(self, *aggs: Column, known_method: bool = True) -> DataFrame:
         """``aggs`` over each order's payments (one per id, of a known method unless told otherwise), keyed ``order_id``.

@@ -4,11 +4,10 @@
 
 * the raw facts (order change export, lines, payments) for the ingest jobs;
 * ``current_orders()``: one row per order id in its latest saved version;
-* dimensions, marked for broadcast only after their row count was checked
-  against a bound.  The check runs once per table on parquet metadata; a
-  dimension above the bound is joined like any other table (sort-merge), so a
-  dimension that grows with the business never turns into an oversized
-  broadcast.
+* dimensions, marked for broadcast only if the size of their files, which
+  Spark lists anyway, is within a bound; a larger one is joined like any other
+  table (sort-merge), so a dimension that grows with the business never turns
+  into an oversized broadcast.
 
 Tables are located by a folder holding ``<name>.parquet`` datasets, or by an
 explicit ``{table: path}`` mapping; ``rows`` hands in tables as DataFrames and
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import SCHEMAS
 
-# Largest dimension (rows) that is broadcast to every task: a hundred megabytes at 500 bytes a row, far more
-# than the ids and labels of one row take.
-BROADCAST_MAX_ROWS = 200_000
+# Largest dimension, in bytes of its files, that is broadcast to every task.  Ids and labels hardly compress, so a few
+# times as much memory is needed.
+BROADCAST_MAX_BYTES = 10 << 20
 
 
 class PosTables:
@@ -38,14 +37,15 @@ class PosTables:
         *,
         orders: DataFrame | None = None,
         rows: Mapping[str, DataFrame] | None = None,
-        broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+        broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     ):
         self.spark = spark
         self.paths = dict(paths)
         self.loaded_orders = orders
         self.rows = dict(rows or {})
-        self.broadcast_max_rows = broadcast_max_rows
-        self._row_counts: dict[str, int] = {}
+        self.broadcast_max_bytes = broadcast_max_bytes
+        self._small: dict[str, bool] = {}
+        self._columns: dict[str, list[str]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, *, orders: DataFrame | None = None, **elsewhere: str) -> "PosTables":
@@ -60,20 +60,22 @@ class PosTables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
 
     def has_column(self, name: str, column: str) -> bool:
-        """Does the stored table have this (optional) column?  Reads only file footers."""
-        return column in self.spark.read.parquet(self.paths[name]).columns
+        """Does the stored table have this (optional) column?  Reads only file footers, once."""
+        if name not in self._columns:
+            self._columns[name] = self.spark.read.parquet(self.paths[name]).columns
+        return column in self._columns[name]
 
     # -- dimensions ----------------------------------------------------
-    def row_count(self, name: str) -> int:
-        if name not in self._row_counts:
-            self._row_counts[name] = self.raw(name).count()
-        return self._row_counts[name]
+    def is_small(self, name: str) -> bool:
+        """Is the table, by the size that Spark's planner knows for it, small enough to broadcast?  Runs no job."""
+        if name not in self._small:
+            statistics = self.raw(name)._jdf.queryExecution().optimizedPlan().stats()
+            self._small[name] = statistics.sizeInBytes() <= self.broadcast_max_bytes
+        return self._small[name]
 
     def small(self, df: DataFrame, name: str) -> DataFrame:
         """Broadcast ``df`` (derived from table ``name``) only when the table is proven small."""
-        if self.row_count(name) <= self.broadcast_max_rows:
-            return F.broadcast(df)
-        return df
+        return F.broadcast(df) if self.is_small(name) else df
 
     def dim(self, name: str) -> DataFrame:
         return self.small(self.raw(name), name)
