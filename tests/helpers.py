@@ -7,6 +7,7 @@ from pyspark.sql import Row
 POS_TABLES = (
     "pos_order", "pos_order_line", "pos_payment", "pos_session", "res_partner", "pos_config",
     "pos_payment_method", "product_product", "product_category", "res_users", "hr_employee", "pos_sales_target",
+    "res_currency_rate", "pos_setting", "pos_report_request", "pos_report_request_choice",
 )
 
 

@@ -72,7 +72,7 @@ ROWS = {
 def tiny(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tiny")
     for name, schema in SCHEMAS.items():
-        spark.createDataFrame(ROWS[name], schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(ROWS.get(name, []), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     pos = PosTables.from_folder(spark, str(folder))
     return Scope(pos, Filters(date_from=date(2025, 1, 1), date_to=date(2025, 1, 31), today=date(2025, 1, 31)))
 
@@ -173,7 +173,7 @@ def test_saved_requests_are_normalised(spark):
 def test_dine_takeaway_follows_stored_columns(spark, tmp_path, drop, source, takeaway, dine):
     folder = str(tmp_path)
     for name, schema in SCHEMAS.items():
-        df = spark.createDataFrame(ROWS[name], schema)
+        df = spark.createDataFrame(ROWS.get(name, []), schema)
         if name == "pos_order":
             df = df.drop(*drop)
         df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")

@@ -22,6 +22,7 @@ from tillsight.operators import (
     dimensions,
     grouped,
     growth,
+    history,
     orders,
     payments,
     people,
@@ -29,7 +30,7 @@ from tillsight.operators import (
     targets,
     tax,
 )
-from tillsight.plans import dashboard, kpis, report
+from tillsight.plans import dashboard, kpis, report, requests, settings
 from tillsight.plans.scope import Scope
 from tillsight.sources import ingest
 from tillsight.sources.tables import PosTables
@@ -61,7 +62,10 @@ def filter_options(spark: SparkSession, folder: str, companies: tuple[int, ...]
 
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.product_dimension(PosTables.from_folder(spark, folder))
+    """Written anew at every call, for reports outside this library; returns the written table."""
+    path = run_folder(spark, "product-dimension")
+    dimensions.product_dimension(PosTables.from_folder(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def cashier_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,6 +382,26 @@ def product_pairs(spark: SparkSession, folder: str, filters: Opt = None) -> Data
     return growth.product_pairs(scope(spark, folder, filters))
 
 
+def closing_restatement(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return history.closing_restatement(scope(spark, folder, filters))
+
+
+def group_sales_in_one_currency(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return history.group_sales_in_one_currency(scope(spark, folder, filters))
+
+
+def customer_retention(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return history.customer_retention(scope(spark, folder, filters))
+
+
+def branch_sales_forecast(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return history.branch_sales_forecast(scope(spark, folder, filters))
+
+
+def saved_request_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.saved_request_kpis(scope(spark, folder))
+
+
 # -- loads, live figures, incremental tables ----------------------------------------
 # Live jobs resume from ``out_root`` when it is given; without it each call starts anew.
 def ingest_orders_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,6 +470,19 @@ def report_export(spark: SparkSession, folder: str, filters: Opt = None, report_
     return report.export_report(scope(spark, folder, filters), run_folder(spark, "report"), report_type)
 
 
+def report_export_daily_closing(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    return report.export_closing_sheet(scope(spark, folder, filters), run_folder(spark, "closing-sheet"))
+
+
+def printed_report(spark: SparkSession, folder: str, filters: Opt = None, report_type: str = "daily_closing") -> DataFrame:
+    tables = scope(spark, folder, filters)
+    return report.printed_report(tables, run_folder(spark, "printed-report"), report_type, dashboard.Settings.stored(tables.pos))
+
+
+def settings_opening_filters(spark: SparkSession, folder: str, today: date | None = None) -> DataFrame:
+    return settings.opening_view(PosTables.from_folder(spark, folder), today)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return dashboard.dashboard_refresh(scope(spark, folder, filters or FULL_PERIOD), run_folder(spark, "dashboard"))
 

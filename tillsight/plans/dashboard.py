@@ -25,6 +25,8 @@ from tillsight.filters import DEFAULT_TZ, Filters
 from tillsight.operators import branches, breakdowns, closing, grouped, orders, payments, people, products, targets, tax
 from tillsight.plans.kpis import kpi_bundle
 from tillsight.plans.scope import Scope
+from tillsight.plans.settings import opening_view
+from tillsight.sources.tables import PosTables
 
 
 # Section jobs submitted at the same time.
@@ -55,6 +57,15 @@ class Settings:
         """What the dashboard shows before anyone chooses: the default period, branch and zone."""
         return Filters.build(date_range=self.date_range, pos_config_id=self.branch, timezone=self.timezone, today=today)
 
+    @classmethod
+    def stored(cls, pos: PosTables) -> "Settings":
+        """The settings in the table of stored ones, which come as one row."""
+        row = opening_view(pos).first()
+        return cls(
+            row.date_range, *(row.pos_config_ids or [0]), row.timezone, row.auto_refresh_interval,
+            row.enable_waiter_analytics, row.enable_cashier_analytics, row.enable_target_cards,
+        )
+
     @classmethod
     def from_params(cls, params: dict[str, str]) -> "Settings":
         """Typed settings from stored key/value text; missing keys keep their defaults."""

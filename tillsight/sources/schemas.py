@@ -152,6 +152,37 @@ POS_SALES_TARGET = _schema(
     ("currency_id", LongType()),
 )
 
+RES_CURRENCY_RATE = _schema(
+    ("id", LongType()),
+    ("company_id", LongType()),
+    ("currency_id", LongType()),
+    ("rate_date", DateType()),
+    ("rate", DecimalType(18, 6)),
+)
+
+POS_SETTING = _schema(("id", LongType()), ("key", StringType()), ("value", StringType()))
+
+POS_REPORT_REQUEST = _schema(
+    ("id", LongType()),
+    ("name", StringType()),
+    ("company_id", LongType()),
+    ("date_start", DateType()),
+    ("date_end", DateType()),
+    ("order_state", StringType()),
+    ("report_basis", StringType()),
+)
+
+POS_REPORT_REQUEST_CHOICE = _schema(
+    ("id", LongType()),
+    ("request_id", LongType()),
+    ("pos_config_id", LongType()),
+    ("cashier_id", LongType()),
+    ("waiter_id", LongType()),
+    ("product_category_id", LongType()),
+    ("product_id", LongType()),
+    ("payment_method_id", LongType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "pos_order": POS_ORDER,
     "pos_order_line": POS_ORDER_LINE,
@@ -165,6 +196,10 @@ SCHEMAS: dict[str, StructType] = {
     "res_users": RES_USERS,
     "hr_employee": HR_EMPLOYEE,
     "pos_sales_target": POS_SALES_TARGET,
+    "res_currency_rate": RES_CURRENCY_RATE,
+    "pos_setting": POS_SETTING,
+    "pos_report_request": POS_REPORT_REQUEST,
+    "pos_report_request_choice": POS_REPORT_REQUEST_CHOICE,
 }
 
 FACT_TABLES = ("pos_order", "pos_order_line", "pos_payment")
