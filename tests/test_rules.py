@@ -196,8 +196,9 @@ def test_exported_tables_have_a_label_and_plain_numbers(tiny, tmp_path):
     written = {r.section: r.path for r in export_report(tiny, str(tmp_path), "cashier_performance").collect()}
     assert list(written)[0] == "KPI Summary"
     rows = tiny.pos.spark.read.option("header", True).csv(written["Cashier Sales"]).collect()
-    total = [r for r in rows if r["Rank"] == "Totals"]
-    assert len(total) == 1 and total[0]["Cashier Id"] is None and total[0]["Total Sales"] == "16.8"
+    total = [r for r in rows if r["Cashier"] == "Totals"]
+    assert len(total) == 1 and total[0]["Total Sales"] == "16.8"
+    assert not {"Rank", "Cashier Id", "Id"} & set(rows[0].__fields__)
 
 
 def test_written_facts_are_all_that_closing_reads(tiny, tmp_path):
