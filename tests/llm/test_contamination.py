@@ -58,3 +58,40 @@ def test_edited_passage_is_found_however_many_documents_hold_it(spark, documents
     rows = [(0, " ".join(item))] + [(doc, f"prose{doc} " + " ".join(edited)) for doc in range(1, 31)]
     found = {r.doc_id: r.score for r in find_contamination(documents(rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()}
     assert found == {0: 1.0} | dict.fromkeys(range(1, 31), 0.65)
+
+
+def test_search_finds_all_that_aligning_everything_finds(spark, documents):
+    draw = random.Random(11)
+    # Few words, so that many passages lie close to the least score.
+    prose = lambda n: [f"w{draw.randrange(25)}" for _ in range(n)]
+    items = {i: prose(draw.randrange(3, 16)) for i in range(40)}
+    texts = {}
+    for doc in range(150):
+        copy = list(items[draw.randrange(40)])
+        for _ in range(draw.randrange(0, 6)):
+            at = draw.randrange(len(copy) + 1)
+            copy[at : at + draw.randrange(2)] = prose(draw.randrange(2))
+        texts[doc] = prose(draw.randrange(0, 12)) + copy + prose(draw.randrange(0, 12))
+    expected = {
+        (doc, item): score for doc, words in texts.items() for item, wanted in items.items() if (score := plain_alignment(wanted, words) / len(wanted)) >= 0.5
+    }
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = find_contamination(documents([(doc, " ".join(words)) for doc, words in texts.items()]), benchmark).collect()
+    assert len(expected) > 200 and {(r.doc_id, r.item_id): r.score for r in found} == expected
+
+
+def test_words_put_in_between_do_not_hide_a_copy(spark, documents):
+    item = [f"w{k}" for k in range(40)]
+    copy = " ".join(word + " inserted" * (k % 2 and k < 39) for k, word in enumerate(item))
+    found = find_contamination(documents([(1, copy)]), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.score) for r in found] == [(1, 0.525)]
+
+
+def test_a_common_opening_is_not_looked_for(spark, documents):
+    opening = [f"o{k}" for k in range(10)]
+    items = [(i, " ".join(opening + [f"i{i}w{k}" for k in range(12)])) for i in range(300)]
+    docs = documents([(doc, " ".join(opening)) for doc in range(50)] + [(99, items[5][1])])
+    index = module.seed_index(docs, spark.createDataFrame(items, "item_id long, text string").toPandas(), 0.5)
+    # Twelve of 21 pairs are needed, and each item has as many of its own.
+    assert index.groupby("item_id").size().eq(12).all() and index["pair"].duplicated().sum() == 0
+    assert [(r.doc_id, r.item_id) for r in find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()] == [(99, 5)]
