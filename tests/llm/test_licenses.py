@@ -51,3 +51,24 @@ def test_full_texts(documents):
     rows.append((len(rows), f"Copyright (c) 2020, Some Company\nAll rights reserved.\n\n{bsd}"))
     wanted[len(rows) - 1] = "BSD-3-Clause"
     assert {r.doc_id: r.text_license for r in scan_licenses(documents(rows)).collect()} == wanted
+
+
+def test_rows_are_looked_at_one_by_one(spark, documents):
+    rows = [(None, "Released under the MIT License."), (None, "plain prose"), (1, "plain prose"), (1, "Licensed under the MIT License.")]
+    found = scan_licenses(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.licenses) for r in found) == [(0, []), (0, ["MIT"]), (1, []), (1, ["MIT"])]
+
+
+def test_all_texts_are_known_when_loaded_from_an_archive(tmp_path):
+    import shutil
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    import tillsight
+
+    package = Path(tillsight.__file__).parent
+    archive = shutil.make_archive(str(tmp_path / "package"), "zip", package.parent, package.name)
+    count = "from tillsight.llm.licenses import whole_licenses; print(len(whole_licenses()))"
+    out = subprocess.run([sys.executable, "-c", f"import sys; sys.path.insert(0, {archive!r}); {count}"], cwd=tmp_path, env={"PATH": ""}, capture_output=True, text=True, check=True)
+    assert int(out.stdout) == 3 + len(list((package / "llm" / "license_texts").glob("*.txt")))

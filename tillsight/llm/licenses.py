@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ SPELLINGS = {
 }
 #: Words also written in two, which may stand on two lines.
 SPLIT_WORDS = r"\b(non(?=\s+(?:commercial|infringement))|sub(?=\s+license))\s+"
-#: Places where licences name the holder of the copyright: what stands there is no part of the licence.
-HOLDER_PLACES = r"\b(software\s+is\s+provided\s+by|in\s+no\s+event\s+shall|neither\s+the\s+names?\s+of)\s[\p{L}\p{N}\s]{1,150}?\s(as\s+is|be\s+liable|nor\s+the\s+names\s+of)\b"
+#: Places where licences name the holder of the copyright: what stands there, up to a long list of names, is no part of the licence.
+HOLDER_PLACES = r"\b(software\s+is\s+provided\s+by|in\s+no\s+event\s+shall|neither\s+the\s+names?\s+of)\s[\p{L}\p{N}\s]{1,5000}?\s(as\s+is|be\s+liable|nor\s+the\s+names\s+of)\b"
 
 #: A line that states who holds the copyright.  Licences also use the word in their own sentences, and mark list
 #: items with (c): a line that a wrapped sentence or an item begins is none.
@@ -44,9 +45,9 @@ HEADINGS = {
 
 def whole_licenses() -> list[tuple[str, str]]:
     """SPDX identifier and full text: the short ones above and files, with ``~<n>`` for a licence's other editions."""
-    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    texts = sorted(files("tillsight.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
     short = [("MIT", MIT_GRANT), ("ISC", f"{ISC_GRANT}\n{ISC_WARRANTY}"), ("0BSD", f"{ZERO_GRANT}\n{ISC_WARRANTY}")]
-    return short + [(file.stem.partition("~")[0], file.read_text("utf-8")) for file in files]
+    return short + [(file.name.removesuffix(".txt").partition("~")[0], file.read_text("utf-8")) for file in texts]
 
 
 def usual_forms(license: str, text: str) -> list[str]:
@@ -98,23 +99,29 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     text_digest is the SHA-256 of the whole text's canonical form and text_license the known licence it equals,
     if any.  licenses lists, sorted, those whose text equals the whole document, one of its paragraphs or one
-    of its lines.  Null and blank texts have no digest and no licences.  Repeated rows stay; rows that share a
-    doc_id, or have none, share their licences.  Other columns are ignored.
+    of its lines.  Null and blank texts have no digest and no licences.  Every row is looked at for itself, also if
+    it repeats a doc_id or has none.  Other columns are ignored.
     """
     known = known_digests(docs.sparkSession)
-    lengths = [row.length for row in known.select("length").distinct().collect()]
-    lines = docs.select("doc_id", canonical_lines(F.col("text").cast("string")).alias("lines"))
+    # The library's own texts: some hundred digests.
+    by_digest: dict[str, list[str]] = {}
+    lengths = set()
+    for row in known.orderBy("license").collect():
+        by_digest.setdefault(row.digest, []).append(row.license)
+        lengths.add(row.length)
+    lookup = F.from_json(F.lit(json.dumps(by_digest)), "map<string,array<string>>")
+    rows = docs.select("doc_id", canonical_lines(F.col("text").cast("string")).alias("lines"))
 
     # Only parts as long as a known text can equal one; the others need no digest.
     tight = F.replace(F.replace("lines", F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
     parts = F.concat(F.split(tight, r"\n\n+"), F.split(tight, r"\n"))
-    parts = F.filter(F.transform(parts, lambda part: F.trim(F.translate(part, "\n", " "))), lambda part: F.length(part).isin(lengths))
-    units = lines.select("doc_id", F.explode(F.array_distinct(parts)).alias("part")).select("doc_id", F.sha2("part", 256).alias("digest"))
-    found = units.join(F.broadcast(known), "digest").groupBy("doc_id").agg(F.collect_set("license").alias("licenses"))
+    parts = F.filter(F.transform(parts, lambda part: F.trim(F.translate(part, "\n", " "))), lambda part: F.length(part).isin(sorted(lengths)))
+    found = F.flatten(F.array_compact(F.transform(F.array_distinct(parts), lambda part: lookup[F.sha2(part, 256)])))
+    line = in_one_line(F.col("lines"))
+    rows = rows.select("doc_id", F.coalesce(found, F.array().cast("array<string>")).alias("found"), line.alias("line"))
+    rows = rows.select("doc_id", "found", F.when(F.col("line") != "", F.sha2("line", 256)).alias("text_digest"))
 
-    whole = lines.select("doc_id", in_one_line(F.col("lines")).alias("line")).select("doc_id", F.when(F.col("line") != "", F.sha2("line", 256)).alias("text_digest"))
     names = known.groupBy(F.col("digest").alias("text_digest")).agg(F.min("license").alias("text_license"))
-    whole = whole.join(F.broadcast(names), "text_digest", "left")
-    matched = whole.alias("w").join(found.alias("f"), F.col("w.doc_id").eqNullSafe(F.col("f.doc_id")), "left")
-    listed = F.array_union(F.coalesce("licenses", F.array().cast("array<string>")), F.array_compact(F.array("text_license")))
-    return matched.select("w.doc_id", "text_digest", "text_license", F.array_sort(listed).alias("licenses"))
+    matched = rows.join(F.broadcast(names), "text_digest", "left")
+    listed = F.array_distinct(F.concat("found", F.array_compact(F.array("text_license"))))
+    return matched.select("doc_id", "text_digest", "text_license", F.array_sort(listed).alias("licenses"))
