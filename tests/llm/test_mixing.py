@@ -64,3 +64,11 @@ def test_pieces_need_no_spaces(spark):
     texts = {"the small cat": 3, "internationalisation": 3, "我们今天去公园": 7, "これはペンです": 7, "a=b;c(12345)": 9, "été naïve": 2, " \n": 0, None: 0}
     rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", pieces(F.col("text")).alias("n")).collect()
     assert {r.text: r.n for r in rows} == texts
+
+
+@pytest.mark.parametrize("own", ["pass", "Pass", "tokens", "block", "key"])
+def test_columns_of_any_name_are_kept(spark, own):
+    docs = spark.createDataFrame([(i, "a b c", "x", f"own {i}") for i in range(5)], f"doc_id long, text string, source string, `{own}` string")
+    drawn = mix_sources(docs, number=None)
+    assert drawn.columns == docs.columns and {r[own] for r in drawn.collect()} == {f"own {i}" for i in range(5)}
+    assert {r["pass"] for r in mix_sources(docs).collect()} == {1}

@@ -52,14 +52,15 @@ def source_weights(sources: DataFrame, entropy: float, repeats: float, budget: i
     return rows.select("source", "tokens", "documents", "exponent", weight.alias("weight"), F.round(weight * F.col("budget") / F.col("tokens"), 9).alias("passes"))
 
 
-def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0, budget: int | None = None, tokens: Column | None = None, seed: int = 0) -> DataFrame:
-    """The drawn documents: all columns of ``docs`` and ``pass``, the number of the pass that a row belongs to.
+def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0, budget: int | None = None, tokens: Column | None = None, seed: int = 0, number: str | None = "pass") -> DataFrame:
+    """The drawn documents: all columns of ``docs`` and, named ``number``, the pass that a row belongs to.
 
     A document is returned once for every pass that takes it.  Per source the drawn tokens fall short of its part
     of the budget by less than one document (documents with the same id are taken or left together).  A null
     source is a source of its own.  Documents without tokens carry no weight: they come along in every whole
-    pass and, a source without any tokens, once.  A column named pass is replaced.  ``tokens`` counts a
-    document's tokens; by default its pieces do (``pieces``).
+    pass and, a source without any tokens, once.  A column that has the name ``number`` already, in any case, is
+    replaced; without a ``number`` the columns are those of ``docs``.  ``tokens`` counts a document's tokens; by
+    default its pieces do (``pieces``).
     """
     place = F.xxhash64(F.col("doc_id"), F.lit(seed))
     drawn = written(docs.select("source", place.alias("place"), (pieces(F.col("text")) if tokens is None else tokens).alias("tokens")), "mixture-sizes")
@@ -81,5 +82,8 @@ def mix_sources(docs: DataFrame, entropy: float = 0.95, repeats: float = 4.0, bu
     count = F.when(cut.isNull(), 1).otherwise(cut["whole"] + F.coalesce(taken & (cut["rest"] > 0), F.lit(False)).cast("int")).cast("int")
     cuts = F.broadcast(cuts.select(F.struct("key.source", "whole", "rest", "blocks", "last_block", "last_place").alias("_cut")))
     joined = docs.join(cuts, docs["source"].eqNullSafe(F.col("_cut.source")), "left")
-    kept = [docs[name] for name in docs.columns if name != "pass"]
-    return joined.select(*kept, F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("pass"))
+    # Longer than any other name, so that it clashes with none.
+    name = number or "pass of " + "".join(docs.columns)
+    kept = [docs[column] for column in docs.columns if column.lower() != name.lower()]
+    drawn = joined.select(*kept, F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias(name))
+    return drawn if number else drawn.drop(name)

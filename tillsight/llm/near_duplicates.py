@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.groups import components, dealt_in_blocks, per_sorted_group, spanning_links, written
@@ -152,8 +152,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest doc_id; columns unchanged.
 
-    Rows that share a doc_id are one document, of which one row stays.  Rows without an id stay.
+    Rows that share a doc_id are one document, of which the first row by text and other columns stays.  Rows without
+    an id stay.
     """
     dropped = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    sortable = [name for name, kind in docs.dtypes if name not in ("doc_id", "text") and "map<" not in kind and kind != "variant"]
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", *sortable))
+    known = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").select("*", first.alias("row of " + "".join(docs.columns)))
+    return known.where(known[known.columns[-1]] == 1).select(docs.columns).unionByName(docs.where("doc_id is null"))
