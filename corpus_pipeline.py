@@ -32,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each source by its weight in the mixture; a document comes once for every pass that takes it."""
-    return mix_sources(docs).select(docs.columns)
+    return mix_sources(docs, number=None)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
