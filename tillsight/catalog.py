@@ -32,7 +32,7 @@ from tillsight.operators import (
 )
 from tillsight.plans import dashboard, kpis, report, requests, settings
 from tillsight.plans.scope import Scope
-from tillsight.sources import ingest
+from tillsight.sources import clustered, ingest
 from tillsight.sources.tables import PosTables
 from tillsight.streaming import live
 from tillsight.workspace import run_folder
@@ -139,6 +139,12 @@ def top_products(spark: SparkSession, folder: str, filters: Opt = None) -> DataF
     return products.top_products(scope(spark, folder, filters))
 
 
+def clustered_top_products(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
+    """``top_products`` over sales tables written in buckets of order ids, which join without a shuffle."""
+    tables = clustered.cluster_sales(PosTables.from_folder(spark, folder), run_folder(spark, "clustered-sales"))
+    return products.top_products(Scope(tables, filters or ALL_SALES))
+
+
 def top_categories(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return products.top_categories(scope(spark, folder, filters))
 
@@ -448,6 +454,10 @@ def daily_product_cube(spark: SparkSession, folder: str, out_root: str | None =
     return live.daily_product_cube(spark, folder, out_root=out_root)
 
 
+def hourly_line_cube(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return live.hourly_line_cube(spark, folder, out_root=out_root)
+
+
 # -- composition ------------------------------------------------------------------------
 def kpi_bundle(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return kpis.kpi_bundle(scope(spark, folder, filters))
@@ -487,6 +497,12 @@ def dashboard_refresh(spark: SparkSession, folder: str, filters: Opt = None) ->
     return dashboard.dashboard_refresh(scope(spark, folder, filters or FULL_PERIOD), run_folder(spark, "dashboard"))
 
 
+def quick_dashboard(spark: SparkSession, folder: str, filters: Opt = None, out_root: str | None = None) -> DataFrame:
+    """The dashboard's sales panels from stored daily tables; the same ``out_root`` reads only what arrived since."""
+    stored = live.stored_sums(spark, folder, out_root or run_folder(spark, "stored-sums"))
+    return dashboard.sales_panels(Scope(PosTables.from_folder(spark, folder), filters or ALL_SALES, stored))
+
+
 def dashboard_refresh_by_branch(spark: SparkSession, folder: str, filters: Opt = None) -> DataFrame:
     return dashboard.dashboard_by_branch(scope(spark, folder, filters), run_folder(spark, "branch-dashboards"))
 

@@ -38,21 +38,38 @@ def grouped_report(scope: Scope, grouping: str | None = None, limit: int = 500)
         return grouped_payment_method(scope)
     if kind not in GROUPINGS:
         kind = "day"
-    basis = m.line_basis(scope.f.basis)
-    g = group_rows(
-        scope,
-        scope.filtered_lines,
-        kind,
-        [
-            dsum(F.when(F.col("qty") >= 0, basis).otherwise(zero())).alias("total_sales"),
-            m.net_sales().alias("net_sales"),
-            F.countDistinct("order_id").cast("bigint").alias("order_count"),
-            m.quantity().alias("quantity_sold"),
-            safe_div(F.sum("amount_tax"), F.count(F.lit(1))).alias("tax"),
-            m.refund_amount().alias("refunds"),
-            m.discount_sum().alias("discounts"),
-        ],
-    )
+    g = _stored_groups(scope, kind)
+    if g is None:
+        basis = m.line_basis(scope.f.basis)
+        g = group_rows(
+            scope,
+            scope.filtered_lines,
+            kind,
+            [
+                dsum(F.when(F.col("qty") >= 0, basis).otherwise(zero())).alias("total_sales"),
+                m.net_sales().alias("net_sales"),
+                F.countDistinct("order_id").cast("bigint").alias("order_count"),
+                m.quantity().alias("quantity_sold"),
+                safe_div(F.sum("amount_tax"), F.count(F.lit(1))).alias("tax"),
+                m.refund_amount().alias("refunds"),
+                m.discount_sum().alias("discounts"),
+            ],
+        )
     g = g.withColumn("average_order_value", safe_div(F.col("total_sales"), F.col("order_count")))
     out = m.ranked(g, [F.desc("total_sales"), F.asc("group_label"), F.asc_nulls_first("group_id")], limit, by=scope.by)
     return out.select(*scope.by, F.col("rank").cast("int"), *GROUPED_COLUMNS[1:])
+
+
+def _stored_groups(scope: Scope, kind: str) -> DataFrame | None:
+    """The groups' sums from stored hours, or None if these can't tell.
+
+    An order has one hour, branch, session, cashier and waiter, so its hours' order counts add up; it can have many products.
+    """
+    stored = None if kind in ("product", "category") else scope.stored_rows("lines")
+    if stored is None:
+        return None
+    gross = {"excl": "gross_excl", "qty": "gross_quantity"}.get(scope.f.basis, "gross_sales")
+    sums = {"total_sales": gross, **{name: name for name in ("net_sales", "quantity_sold", "refunds", "discounts")}}
+    figures = [dsum(F.col(column)).alias(name) for name, column in sums.items()]
+    tax = safe_div(F.sum("order_tax"), F.sum("line_count")).alias("tax")
+    return group_rows(scope, stored, kind, [*figures, F.sum("order_count").alias("order_count"), tax])

@@ -75,35 +75,33 @@ def kpi_payment_split(scope: Scope) -> DataFrame:
     )
 
 
+def _order_sums(scope: Scope, **keys: Column) -> DataFrame:
+    """Orders, sales and tax of O by ``keys``, which use ``local_ts`` and ``local_date``; from stored hours if they can tell."""
+    stored = scope.stored_rows("orders")
+    if stored is not None:
+        kind = {"excl": "excl", "qty": "quantity"}.get(scope.f.basis, "sales")
+        sums = {"total_sales": f"total_{kind}", "basis_amount": f"net_{kind}", "net_sales": "net_sales", "tax_amount": "tax"}
+        figures = [F.sum("order_count").alias("order_count"), *[dsum(F.col(column)).alias(name) for name, column in sums.items()]]
+        return stored.groupBy(*scope.by, *[key.alias(name) for name, key in keys.items()]).agg(*figures)
+    return scope.basis_orders.groupBy(*scope.by, *[key.alias(name) for name, key in keys.items()]).agg(
+        F.count(F.lit(1)).cast("bigint").alias("order_count"),
+        dsum(F.when(F.col("amount_total") >= 0, m.order_basis(scope.f.basis)).otherwise(zero())).alias("total_sales"),
+        _basis_sum(scope).alias("basis_amount"),
+        dsum(F.col("amount_total")).alias("net_sales"),
+        dsum(F.col("amount_tax")).alias("tax_amount"),
+    )
+
+
 def sales_trend(scope: Scope, grouping: str | None = None) -> DataFrame:
     """Sales per local day, ISO week, month or year, sorted by label."""
-    g = grouping or scope.f.grouping
-    o = scope.basis_orders.withColumn("label", timeparts.period_label(F.col("local_date"), g))
-    return (
-        o.groupBy(*scope.by, "label")
-        .agg(
-            dsum(F.when(F.col("amount_total") >= 0, m.order_basis(scope.f.basis)).otherwise(zero())).alias("total_sales"),
-            _basis_sum(scope).alias("basis_amount"),
-            dsum(F.col("amount_total")).alias("net_sales"),
-            F.count(F.lit(1)).cast("bigint").alias("order_count"),
-            dsum(F.col("amount_tax")).alias("tax_amount"),
-        )
-        .orderBy(*scope.by, "label")
-    )
+    sums = _order_sums(scope, label=timeparts.period_label(F.col("local_date"), grouping or scope.f.grouping))
+    return sums.select(*scope.by, "label", "total_sales", "basis_amount", "net_sales", "order_count", "tax_amount").orderBy(*scope.by, "label")
 
 
 def _time_cells(scope: Scope, *keys: str) -> DataFrame:
-    o = scope.basis_orders.withColumns(
-        {
-            "hour": F.hour("local_ts").cast("int"),
-            "day_number": timeparts.iso_weekday(F.col("local_date")),
-        }
-    )
-    return o.groupBy(*scope.by, *keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("order_count"),
-        _basis_sum(scope).alias("sales_amount"),
-        dsum(F.col("amount_total")).alias("net_sales"),
-    )
+    parts = {"hour": F.hour("local_ts").cast("int"), "day_number": timeparts.iso_weekday(F.col("local_date"))}
+    sums = _order_sums(scope, **{key: parts[key] for key in keys})
+    return sums.select(*scope.by, *keys, "order_count", F.col("basis_amount").alias("sales_amount"), "net_sales")
 
 
 def peak_hours(scope: Scope, limit: int | None = None) -> DataFrame:

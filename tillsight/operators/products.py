@@ -10,17 +10,27 @@ from tillsight.operators import measures as m
 from tillsight.plans.scope import Scope
 
 
-def _product_measures(basis: str) -> list:
-    return [
+def _product_sums(scope: Scope, *keys: str) -> DataFrame:
+    """What products sold, by ``keys``: from stored days if they can tell, else from the order lines."""
+    counted = [] if "product_id" in keys else [F.countDistinct("product_id").alias("product_count")]
+    stored = scope.stored_rows("products")
+    if stored is not None:
+        basis = {"excl": "net_excl", "qty": "quantity_sold"}.get(scope.f.basis, "net_sales")
+        names = ("quantity_sold", "gross_sales", "net_sales", "refund_quantity", "refund_amount", "discount_amount")
+        moved = F.col("quantity_sold") + 2 * F.col("refund_quantity")
+        sums = [*[dsum(F.col(name)).alias(name) for name in names], dsum(F.col(basis)).alias("basis_amount"), dsum(moved).alias("_abs_qty")]
+        return stored.groupBy(*scope.by, *keys).agg(*sums, *counted)
+    return scope.filtered_lines.groupBy(*scope.by, *keys).agg(
         m.quantity().alias("quantity_sold"),
         m.gross_sales().alias("gross_sales"),
         m.net_sales().alias("net_sales"),
-        dsum(m.line_basis(basis)).alias("basis_amount"),
+        dsum(m.line_basis(scope.f.basis)).alias("basis_amount"),
         m.refund_quantity().alias("refund_quantity"),
         m.refund_amount().alias("refund_amount"),
         m.discount_sum().alias("discount_amount"),
         dsum(F.abs(F.col("qty"))).alias("_abs_qty"),
-    ]
+        *counted,
+    )
 
 
 def top_products(scope: Scope, limit: int = 20) -> DataFrame:
@@ -30,7 +40,7 @@ def top_products(scope: Scope, limit: int = 20) -> DataFrame:
     a product on a tenth of all lines costs nothing extra) and attaches labels
     from the broadcast product dimension afterwards.
     """
-    g = scope.filtered_lines.groupBy(*scope.by, "product_id").agg(*_product_measures(scope.f.basis))
+    g = _product_sums(scope, "product_id")
     g = g.withColumn("average_unit_price", safe_div(F.col("net_sales"), F.col("_abs_qty"))).drop("_abs_qty")
     g = g.join(scope.products.select("product_id", F.col("product_label").alias("product_name"), F.col("category_label").alias("category_name")), "product_id")
     out = m.ranked(g, [F.desc("basis_amount"), F.desc("quantity_sold"), F.asc_nulls_first("product_id")], limit, by=scope.by)
@@ -53,9 +63,7 @@ def top_products(scope: Scope, limit: int = 20) -> DataFrame:
 
 def top_categories(scope: Scope, limit: int = 20) -> DataFrame:
     """Best-selling categories (exact category, no roll-up) plus distinct products sold."""
-    g = scope.filtered_lines.groupBy(*scope.by, "category_id").agg(
-        *_product_measures(scope.f.basis)[:-1], F.countDistinct("product_id").alias("product_count")
-    )
+    g = _product_sums(scope, "category_id")
     cats = scope.pos.raw("product_category").select(
         F.col("id").alias("category_id"), F.coalesce("complete_name", "name").alias("_cname")
     )

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,6 +148,16 @@ def dashboard_refresh(scope: Scope, out_dir: str, settings: Settings = Settings(
     return _written_sections(scope.materialized(f"{run}/_facts"), run, settings)
 
 
+#: Sections that stored daily tables can answer.
+SALES_PANELS = ("sales_trend", "top_products", "top_categories", "peak_hours", "peak_days", "peak_hour_day_heatmap", "grouped_report")
+
+
+def sales_panels(scope: Scope) -> DataFrame:
+    """The dashboard's sales panels as (section, JSON row), for a scope with stored daily tables: some thousand rows to read."""
+    sections = dashboard_sections(scope)
+    return reduce(DataFrame.unionByName, [as_json_rows(name, sections[name]()) for name in SALES_PANELS])
+
+
 #: Columns of a branch's row that are lists taken from its sections: section, fields, and their order.
 BRANCH_LISTS = {
     "sales_trend": ("label string, net_sales double, order_count bigint", "label"),

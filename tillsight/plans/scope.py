@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tillsight.filters import Filters
 from tillsight.functions import labels, timeparts
 from tillsight.functions.money import zero
+from tillsight.plans.stored import StoredSums
 from tillsight.sources.tables import PosTables
 
 #: Up to this length of a period, finding its order ids first costs less than comparing all versions.
@@ -93,9 +94,11 @@ def order_predicate(f: Filters) -> Column:
 
 
 class Scope:
-    def __init__(self, pos: PosTables, filters: Filters):
+    def __init__(self, pos: PosTables, filters: Filters, stored: StoredSums | None = None):
         self.pos = pos
         self.f = filters
+        # Daily tables that reports add up where they can answer the filter.
+        self.stored = stored
         # Whether the fact sets are read from tables that hold only the filtered orders.
         self.written = False
         # Columns whose every value gets reports of its own (``for_each_branch``).
@@ -255,7 +258,7 @@ class Scope:
         every section scans the small filtered tables.  ``folder`` should be a
         new folder in the shared work area.
         """
-        out = Scope(self.pos, self.f)
+        out = Scope(self.pos, self.f, self.stored)
         spark = self.pos.spark
         root = folder.rstrip("/")
         self.orders.drop("note", "write_date").write.mode("errorifexists").parquet(f"{root}/orders")
@@ -270,7 +273,7 @@ class Scope:
 
     def for_each_branch(self) -> "Scope":
         """A written scope whose reports are made for every branch at once, with the branch as column ``of_branch``."""
-        out = Scope(self.pos, self.f)
+        out = Scope(self.pos, self.f, self.stored)
         for name in ("orders", "all_lines", "payments"):
             out.__dict__[name] = getattr(self, name).where("config_id is not null").withColumn("of_branch", F.col("config_id"))
         out.written, out.by = True, ("of_branch",)
@@ -280,6 +283,13 @@ class Scope:
         """``sums`` over all ``rows``: one row, or one for each value of ``by``."""
         return rows.groupBy(*self.by).agg(*sums)
 
+    def stored_rows(self, name: str) -> DataFrame | None:
+        """Rows of a stored daily table that add up to this scope's figures, or None to read the facts instead."""
+        rows = self.stored.rows(name, self.f, self.products) if self.stored else None
+        if rows is None or not self.by:
+            return rows
+        return rows.where("config_id is not null").withColumn("of_branch", F.col("config_id"))
+
     # -- per-order sums -------------------------------------------------------
     def per_order_payments(self, *aggs: Column, known_method: bool = True) -> DataFrame:
         """``aggs`` over each order's payments (one per id, of a known method unless told otherwise), keyed ``order_id``.
