@@ -1,6 +1,7 @@
 """Token counts against the tokenizers library itself."""
 
 import os
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -41,3 +42,15 @@ def test_counts_equal_the_library(documents, library):
 def test_any_mixture_of_white_space(counter, library, texts):
     assert counter.counts(texts) == [library(text) for text in texts]
 
+
+@settings(max_examples=200, deadline=None)
+@given(st.text(alphabet=st.sampled_from("abethé漢="), min_size=1, max_size=60), st.integers(1, 40))
+def test_long_words_are_counted_alike(counter, piece, times):
+    word = (piece * times).encode()
+    assert counter.merger.count_long(word) == counter.merger.counts([word])[0]
+
+
+def test_one_unbroken_text(counter, library):
+    draw = random.Random(3)
+    texts = ["".join(draw.choice("etaoinshrdlu") for _ in range(200_000)), "a" * 9_999, "é" * 7_001, "漢字" * 5_000]
+    assert counter.counts(texts) == [library(text) for text in texts]

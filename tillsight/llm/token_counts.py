@@ -2,11 +2,13 @@
 
 Texts are cut into pre-tokens.  The distinct new pre-tokens of a batch lie end to end in one numpy array;
 in each round every pre-token applies its lowest-ranked pair at all places at once, until none has a pair
-left.  The symbols that survive are its tokens.
+left.  The symbols that survive are its tokens.  Very long pre-tokens, which need thousands of rounds, keep a list of
+places per rank, so that a round touches only the places it merges.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
@@ -25,6 +27,17 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces of text whose count a worker remembers, and the longest one worth remembering.
 REMEMBERED, LONGEST = 1_000_000, 64
 NO_RANK = np.iinfo(np.int64).max
+#: Bytes from which a pre-token is merged on its own.
+LONG_WORD = 4096
+
+
+def every_second(follows: np.ndarray) -> np.ndarray:
+    """Which of some places to merge, in order, where ``follows`` marks those that overlap the one before.
+
+    In a run such as "aaaa" neighbouring pairs overlap: every second one counts, from the left.
+    """
+    place = np.arange(len(follows))
+    return (place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0
 
 
 class PairMerger:
@@ -43,8 +56,56 @@ class PairMerger:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.ranks[at], NO_RANK)
 
+    def count_long(self, word: bytes) -> int:
+        """Tokens of one long pre-token: the places of each rank wait together, and the lowest rank is merged first."""
+        size = len(word)
+        symbols = np.r_[self.symbol[np.frombuffer(word, dtype=np.uint8)], 0]
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        rank = np.full(size + 1, NO_RANK)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def look(places: np.ndarray) -> None:
+            """Rank the pairs that begin at ``places`` anew."""
+            places = places[after[places] < size]
+            rank[places] = self.ranked(symbols[places], symbols[after[places]])
+            places = places[rank[places] != NO_RANK]
+            places = places[np.argsort(rank[places], kind="stable")]
+            found, starts = np.unique(rank[places], return_index=True)
+            for value, group in zip(found.tolist(), np.split(places, starts[1:]), strict=False):
+                if value not in waiting:
+                    heapq.heappush(ranks, value)
+                waiting.setdefault(value, []).append(group)
+
+        look(np.arange(size))
+        left = size
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            places = np.unique(np.concatenate(waiting.pop(lowest)))
+            places = places[rank[places] == lowest]
+            if not len(places):
+                continue
+            merged = places[every_second(np.r_[False, after[places[:-1]] == places[1:]])]
+            gone = after[merged]
+            symbols[merged] = self.made[lowest]
+            rank[gone] = rank[merged] = NO_RANK
+            after[merged] = after[gone]
+            before[after[merged]] = merged
+            left -= len(merged)
+            earlier = before[merged]
+            earlier = earlier[earlier >= 0]
+            rank[earlier] = NO_RANK
+            look(np.unique(np.r_[earlier, merged]))
+        return left
+
     def counts(self, words: list[bytes]) -> np.ndarray:
         """Tokens of each non-empty pre-token, given as bytes."""
+        if any(len(word) >= LONG_WORD for word in words):
+            is_long = np.array([len(word) >= LONG_WORD for word in words])
+            result = np.zeros(len(words), dtype=np.int64)
+            result[is_long] = [self.count_long(word) for word in words if len(word) >= LONG_WORD]
+            result[~is_long] = self.counts([word for word in words if len(word) < LONG_WORD])
+            return result
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         symbols = self.symbol[np.frombuffer(b"".join(words), dtype=np.uint8)]
         word = np.repeat(np.arange(len(words)), lengths)
@@ -63,10 +124,7 @@ class PairMerger:
             if not len(symbols):
                 break
             chosen = rank == np.repeat(lowest[going], sizes[going])
-            # In a run such as "aaaa" neighbouring places overlap: every second one counts, from the left.
-            place = np.arange(len(chosen))
-            run_start = np.maximum.accumulate(np.where(chosen & ~np.r_[False, chosen[:-1]], place, 0))
-            merged = np.flatnonzero(chosen & ((place - run_start) % 2 == 0))
+            merged = np.flatnonzero(chosen & every_second(chosen & np.r_[False, chosen[:-1]]))
             symbols[merged] = self.made[rank[merged]]
             stays = np.ones(len(symbols), dtype=bool)
             stays[merged + 1] = False
