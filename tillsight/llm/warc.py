@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.groups import written
@@ -24,6 +24,8 @@ from tillsight.workspace import run_folder, ship_package
 RECORD_FIELDS = "record_type string, record_id string, target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 #: How much of a file is read at a time; a record larger than that is read with ever larger steps.
 STEP = 4 << 20
+#: Parts that the copies of one page are handled in.
+SLICES = 1024
 GZIP_START, VERSION_LINE = b"\x1f\x8b\x08", b"WARC/1."
 
 
@@ -182,8 +184,12 @@ def write_archives(pages: DataFrame) -> DataFrame:
     folder = run_folder(pages.sparkSession, "web-archives")
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    seen = rows.where(F.length("payload") >= 100).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    rows = rows.join(seen.where("copies > 1").select("digest", "first"), "digest", "left").withColumn("first", F.expr("if(page_id > first, first, null)"))
+    # Copies of one page, such as an error page, may be a third of all rows: they are counted and joined in slices.
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("page_id", "url"), F.lit(SLICES)))
+    slices = rows.where(F.length("payload") >= 100).groupBy("digest", "slice").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+    same = Window.partitionBy("digest")
+    seen = slices.withColumns({"first": F.min("first").over(same), "copies": F.sum("copies").over(same)}).where("copies > 1").drop("copies")
+    rows = rows.join(seen, ["digest", "slice"], "left").withColumn("first", F.expr("if(page_id > first, first, null)"))
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, top = open_folder(folder)
