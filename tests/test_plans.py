@@ -17,6 +17,7 @@ BUDGET = {
     "order_payment_names": 2,
     "kpi_order_totals": 2,
     "daily_closing": 4,
+    "branch_comparison": 10,
 }
 
 
