@@ -46,6 +46,16 @@ def per_sorted_group(df: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.
     return df.repartition(F.col(key)).sortWithinPartitions(key).mapInPandas(run, schema)
 
 
+def sharing_keys(keyed: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose ``key`` other rows have too, with the number of rows that have it as ``members``.
+
+    Both sides are sorted and merged.  ``keyed`` has many exploded rows per document, which Spark's size estimate
+    doesn't count; it would take them for a small table and broadcast them all through the driver.
+    """
+    met = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return keyed.hint("merge").join(met, "key")
+
+
 def dealt_in_blocks(df: DataFrame, group: str, blocks: Column, member: str) -> DataFrame:
     """Deal each group's rows into ``blocks`` blocks and let every two blocks, and each with itself, meet.
 

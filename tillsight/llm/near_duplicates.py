@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.groups import components, dealt_in_blocks, per_sorted_group, spanning_links, written
+from tillsight.llm.groups import components, dealt_in_blocks, per_sorted_group, sharing_keys, spanning_links, written
 from tillsight.llm.shingles import scramble, shingle_sets, super_minhash
 from tillsight.workspace import ship_package
 
@@ -129,8 +129,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     bands = first.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(SLOTS // ROWS - 1))).alias("band"))
     bands = bands.select("doc_id", F.xxhash64("band", F.substring("signature", F.col("band") * ROWS + 1, F.lit(ROWS))).alias("key"))
-    met = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    meetings = dealt_in_blocks(bands.join(met, "key"), "key", F.ceil(F.col("members") / BLOCK_MEMBERS), "doc_id")
+    meetings = dealt_in_blocks(sharing_keys(bands), "key", F.ceil(F.col("members") / BLOCK_MEMBERS), "doc_id")
     meetings = meetings.join(first.select("doc_id", "n_shingles", "signature"), "doc_id").select("meeting", "doc_id", "n_shingles", "signature")
     loose = components(per_sorted_group(meetings, "meeting", _loose_links(percent / 100), "a long, b long"))
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.groups import components, dealt_in_blocks, per_sorted_group, spanning_links, written
+from tillsight.llm.groups import components, dealt_in_blocks, per_sorted_group, sharing_keys, spanning_links, written
 from tillsight.workspace import ship_package
 
 #: Chance that a pair just at the threshold shares no band, and standard errors allowed to each estimate.
@@ -141,8 +141,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     bands = math.ceil(math.log(MISSED) / math.log(1 - same))
     codes = written(_codes(usable, bits, bands), "vector-codes")
     keyed = codes.select("vec_id", "code", "dimensions", F.posexplode("keys").alias("band", "key")).select("vec_id", "code", F.xxhash64("dimensions", "band", "key").alias("key"))
-    met = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    meetings = dealt_in_blocks(keyed.join(met, "key"), "key", F.ceil(F.col("members") / MEETING_BLOCK), "vec_id")
+    meetings = dealt_in_blocks(sharing_keys(keyed), "key", F.ceil(F.col("members") / MEETING_BLOCK), "vec_id")
     loose = components(per_sorted_group(meetings.select("meeting", "vec_id", "code"), "meeting", _loose_links(cosine), "a long, b long"))
 
     members = usable.join(loose.select(F.col("node").alias("vec_id"), F.col("component").alias("cluster")), "vec_id")
