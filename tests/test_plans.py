@@ -7,8 +7,12 @@ versions once (by order id), lines and payments once each (by order id), and its
 
 import pytest
 
-from helpers import data_dir
+from helpers import data_dir, same_rows
 from tillsight import catalog
+from tillsight.operators import closing, grouped, payments
+from tillsight.plans.scope import Scope
+from tillsight.sources.clustered import bucket_count
+from tillsight.sources.tables import PosTables
 
 BUDGET = {
     "top_products": 3,
@@ -31,9 +35,30 @@ def large_input_plans(spark):
         spark.conf.set(k, v)
 
 
+def shuffles_of(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("\n") if "Exchange" in line and "BroadcastExchange" not in line and "ReusedExchange" not in line]
+
+
 @pytest.mark.parametrize("name", sorted(BUDGET))
 def test_shuffle_budget(large_input_plans, name):
     df = getattr(catalog, name)(large_input_plans, data_dir("sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    shuffles = [line for line in plan.split("\n") if "Exchange" in line and "BroadcastExchange" not in line and "ReusedExchange" not in line]
+    shuffles = shuffles_of(df)
     assert len(shuffles) == BUDGET[name], "\n".join(shuffles)
+
+
+def test_more_sales_make_more_partitions_not_larger_ones(large_input_plans):
+    spark = large_input_plans
+    small = PosTables.from_folder(spark, data_dir("odd"))
+    tables = PosTables(spark, small.paths, sales_bytes=400 << 20)
+    assert small.order_partitions is None and tables.order_partitions == 26
+    assert PosTables(spark, small.paths, sales_bytes=4000 << 20).order_partitions == 251
+    assert bucket_count(small, 1000) > bucket_count(small)
+    budgets = {grouped.grouped_report: "grouped_by_branch", closing.daily_closing: "daily_closing", payments.order_payment_names: "order_payment_names"}
+    for report, name in budgets.items():
+        args = ("branch",) if report is grouped.grouped_report else ()
+        dealt = report(Scope(tables, catalog.ALL_SALES), *args)
+        by_order = [line for line in shuffles_of(dealt) if ", 26)" in line]
+        assert len(by_order) >= 2 and len(shuffles_of(dealt)) == BUDGET[name], shuffles_of(dealt)
+        ok, diff, a, b = same_rows(dealt.collect(), report(Scope(small, catalog.ALL_SALES), *args).collect())
+        assert ok, (name, a, b, diff)
