@@ -12,16 +12,18 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.tables import PosTables
+from tillsight.sources.tables import PosTables, planned_bytes
 
-#: Bytes of lines, as stored, that one bucket should hold.
-BUCKET_BYTES = 256 << 20
+#: Bytes of lines, as stored, that one bucket should hold: a task joins and sums up a bucket in some fifty times as much memory.
+BUCKET_BYTES = 8 << 20
+#: The most buckets that Spark allows a table by default.
+MOST_BUCKETS = 100_000
 
 
 def bucket_count(pos: PosTables, bucket_bytes: int = BUCKET_BYTES) -> int:
     """Buckets that keep the lines of one near ``bucket_bytes``, and at least one for every core."""
-    size = pos.raw("pos_order_line")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return max(int(str(size)) // bucket_bytes + 1, pos.spark.sparkContext.defaultParallelism)
+    buckets = max(planned_bytes(pos.raw("pos_order_line")) // bucket_bytes + 1, pos.spark.sparkContext.defaultParallelism)
+    return min(buckets, MOST_BUCKETS)
 
 
 def cluster_sales(pos: PosTables, folder: str, buckets: int | None = None) -> PosTables:
