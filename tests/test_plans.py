@@ -9,7 +9,7 @@ import pytest
 
 from helpers import data_dir, same_rows
 from tillsight import catalog
-from tillsight.operators import closing, grouped, payments
+from tillsight.operators import closing, grouped, payments, tax
 from tillsight.plans.scope import Scope
 from tillsight.sources.clustered import bucket_count
 from tillsight.sources.tables import PosTables
@@ -62,3 +62,18 @@ def test_more_sales_make_more_partitions_not_larger_ones(large_input_plans):
         assert len(by_order) >= 2 and len(shuffles_of(dealt)) == BUDGET[name], shuffles_of(dealt)
         ok, diff, a, b = same_rows(dealt.collect(), report(Scope(small, catalog.ALL_SALES), *args).collect())
         assert ok, (name, a, b, diff)
+
+
+#: Reports over order lines.
+LINE_REPORTS = {
+    "tax_by_category": tax.tax_by_category,
+}
+
+
+@pytest.mark.parametrize("name", LINE_REPORTS)
+def test_line_reports_join_and_sum_in_partitions_for_the_tables_size(large_input_plans, name):
+    paths = PosTables.from_folder(large_input_plans, data_dir("sf0.001")).paths
+    tables = PosTables(large_input_plans, paths, sales_bytes=400 << 20)
+    shuffles = shuffles_of(LINE_REPORTS[name](Scope(tables, catalog.ALL_SALES)))
+    by_order = [line for line in shuffles if ", 26)" in line]
+    assert len(by_order) == 2 and not any("order_id" in line for line in shuffles if line not in by_order), shuffles
