@@ -68,6 +68,7 @@ def test_more_sales_make_more_partitions_not_larger_ones(large_input_plans):
 LINE_REPORTS = {
     "tax_by_category": tax.tax_by_category,
     "grouped_by_product": lambda scope: grouped.grouped_report(scope, "product"),
+    "grouped_by_category": lambda scope: grouped.grouped_report(scope, "category"),
 }
 
 
