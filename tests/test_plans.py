@@ -9,7 +9,7 @@ import pytest
 
 from helpers import data_dir, same_rows
 from tillsight import catalog
-from tillsight.operators import closing, grouped, payments, tax
+from tillsight.operators import closing, grouped, orders, payments, tax
 from tillsight.plans.scope import Scope
 from tillsight.sources.clustered import bucket_count
 from tillsight.sources.tables import PosTables
@@ -69,6 +69,7 @@ LINE_REPORTS = {
     "tax_by_category": tax.tax_by_category,
     "grouped_by_product": lambda scope: grouped.grouped_report(scope, "product"),
     "grouped_by_category": lambda scope: grouped.grouped_report(scope, "category"),
+    "kpi_line_totals": orders.kpi_line_totals,
 }
 
 
