@@ -69,6 +69,7 @@ LINE_REPORTS = {
     "tax_by_category": tax.tax_by_category,
     "grouped_by_product": lambda scope: grouped.grouped_report(scope, "product"),
     "grouped_by_category": lambda scope: grouped.grouped_report(scope, "category"),
+    "grouped_by_session": lambda scope: grouped.grouped_report(scope, "session"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
