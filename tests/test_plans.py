@@ -70,6 +70,7 @@ LINE_REPORTS = {
     "grouped_by_product": lambda scope: grouped.grouped_report(scope, "product"),
     "grouped_by_category": lambda scope: grouped.grouped_report(scope, "category"),
     "grouped_by_session": lambda scope: grouped.grouped_report(scope, "session"),
+    "grouped_by_branch": lambda scope: grouped.grouped_report(scope, "branch"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
