@@ -71,6 +71,7 @@ LINE_REPORTS = {
     "grouped_by_category": lambda scope: grouped.grouped_report(scope, "category"),
     "grouped_by_session": lambda scope: grouped.grouped_report(scope, "session"),
     "grouped_by_branch": lambda scope: grouped.grouped_report(scope, "branch"),
+    "grouped_by_cashier": lambda scope: grouped.grouped_report(scope, "cashier"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
