@@ -72,6 +72,7 @@ LINE_REPORTS = {
     "grouped_by_session": lambda scope: grouped.grouped_report(scope, "session"),
     "grouped_by_branch": lambda scope: grouped.grouped_report(scope, "branch"),
     "grouped_by_cashier": lambda scope: grouped.grouped_report(scope, "cashier"),
+    "grouped_by_day": lambda scope: grouped.grouped_report(scope, "day"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
