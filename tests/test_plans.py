@@ -74,6 +74,7 @@ LINE_REPORTS = {
     "grouped_by_cashier": lambda scope: grouped.grouped_report(scope, "cashier"),
     "grouped_by_day": lambda scope: grouped.grouped_report(scope, "day"),
     "grouped_by_hour": lambda scope: grouped.grouped_report(scope, "hour"),
+    "grouped_by_month": lambda scope: grouped.grouped_report(scope, "month"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
