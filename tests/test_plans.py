@@ -75,6 +75,7 @@ LINE_REPORTS = {
     "grouped_by_day": lambda scope: grouped.grouped_report(scope, "day"),
     "grouped_by_hour": lambda scope: grouped.grouped_report(scope, "hour"),
     "grouped_by_month": lambda scope: grouped.grouped_report(scope, "month"),
+    "grouped_by_waiter": lambda scope: grouped.grouped_report(scope, "waiter"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
