@@ -76,6 +76,7 @@ LINE_REPORTS = {
     "grouped_by_hour": lambda scope: grouped.grouped_report(scope, "hour"),
     "grouped_by_month": lambda scope: grouped.grouped_report(scope, "month"),
     "grouped_by_waiter": lambda scope: grouped.grouped_report(scope, "waiter"),
+    "grouped_by_week": lambda scope: grouped.grouped_report(scope, "week"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
