@@ -77,6 +77,7 @@ LINE_REPORTS = {
     "grouped_by_month": lambda scope: grouped.grouped_report(scope, "month"),
     "grouped_by_waiter": lambda scope: grouped.grouped_report(scope, "waiter"),
     "grouped_by_week": lambda scope: grouped.grouped_report(scope, "week"),
+    "grouped_by_weekday": lambda scope: grouped.grouped_report(scope, "weekday"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
