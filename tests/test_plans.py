@@ -78,6 +78,7 @@ LINE_REPORTS = {
     "grouped_by_waiter": lambda scope: grouped.grouped_report(scope, "waiter"),
     "grouped_by_week": lambda scope: grouped.grouped_report(scope, "week"),
     "grouped_by_weekday": lambda scope: grouped.grouped_report(scope, "weekday"),
+    "grouped_by_year": lambda scope: grouped.grouped_report(scope, "year"),
     "kpi_line_totals": orders.kpi_line_totals,
 }
 
