@@ -173,3 +173,15 @@ def test_tables_in_folders_of_files_are_streamed_whole(spark, duck, tmp_path):
         finally:
             spark.conf.unset("spark.sql.ansi.enabled")
         assert ok, (a, b, diff)
+
+
+def test_first_load_joins_no_stored_rows(spark, tmp_path, monkeypatch):
+    plans, figures = [], live.LiveResult._figures
+
+    def noted(self, rows, size):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return figures(self, rows, size)
+
+    monkeypatch.setattr(live.LiveResult, "_figures", noted)
+    found = live.stream_daily_sales(spark, data_dir("sf0.001"), out_root=str(tmp_path / "out"))
+    assert found.count() > 0 and len(plans) == 1 and "Join" not in plans[0]
