@@ -185,3 +185,12 @@ def test_first_load_joins_no_stored_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live.LiveResult, "_figures", noted)
     found = live.stream_daily_sales(spark, data_dir("sf0.001"), out_root=str(tmp_path / "out"))
     assert found.count() > 0 and len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_large_results_are_added_up_in_more_partitions(spark, tmp_path, monkeypatch):
+    small = live.stream_daily_sales(spark, data_dir("sf0.001"), out_root=str(tmp_path / "out"))
+    monkeypatch.setattr(live, "RESULT_BYTES", 200)
+    large = live.stream_daily_sales(spark, data_dir("sf0.001"), out_root=str(tmp_path / "out"))
+    assert "REPARTITION_BY_NUM" in large._jdf.queryExecution().executedPlan().toString()
+    ok, diff, a, b = same_rows(large.collect(), small.collect())
+    assert ok and a > 0, (a, b, diff)
