@@ -7,7 +7,7 @@ import pytest
 from helpers import data_dir, norm, same_rows
 from tillsight.catalog import ALL_SALES
 from tillsight.operators import breakdowns
-from tillsight.plans.dashboard import BRANCH_FIGURES, Settings, dashboard_by_branch, dashboard_refresh
+from tillsight.plans.dashboard import BRANCH_FIGURES, Settings, dashboard_by_branch, dashboard_refresh, dashboard_sections
 from tillsight.plans.scope import Scope
 from tillsight.sources.tables import PosTables
 
@@ -60,3 +60,20 @@ def test_settings_leave_out_parts_of_branch_dashboards(spark, tmp_path):
     hidden = Settings(enable_waiter_analytics=False, enable_cashier_analytics=False, enable_target_cards=False)
     row = dashboard_by_branch(Scope(tables, ALL_SALES), str(tmp_path), hidden).where("branch_id = 1").first()
     assert not {"waiter_performance", "cashier_performance", "payment_by_cashier", "target_summary"} & json.loads(row.payload).keys()
+
+
+#: Filters for sections that share sums of the facts, which differ by basis and by which lines count.
+SHARED = {"all": ALL_SALES, "quantities by waiter": ALL_SALES.with_(basis="qty", grouping="waiter"), "without tax, some categories": ALL_SALES.with_(basis="excl", categories=(14, 15, 21))}
+
+
+@pytest.mark.parametrize("filters", SHARED.values(), ids=SHARED)
+def test_sections_share_sums_of_the_lines(spark, tmp_path, filters):
+    facts = Scope(PosTables.from_folder(spark, data_dir("sf0.001")), filters).materialized(f"{tmp_path}/facts")
+    alone, shared = dashboard_sections(facts), dashboard_sections(facts.with_sums(f"{tmp_path}/sums"))
+    reading = {name for name, section in shared.items() if any("/all_lines/" in path for path in section().inputFiles())}
+    assert reading == {"breakdowns"}
+    for name in ("kpis", "top_products", "top_categories", "grouped_report", "daily_closing", "refund_discount_summary", "branch_comparison", "waiter_performance", "cashier_performance", "payment_by_branch"):
+        found, expected = shared[name](), alone[name]()
+        assert found.dtypes == expected.dtypes, name
+        ok, diff, a, b = same_rows(found.collect(), expected.collect())
+        assert ok and b, (name, a, b, diff)
